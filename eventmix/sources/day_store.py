@@ -91,6 +91,5 @@ def read_days(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
         .option("header", "true")
-        .option("basePath", path)
         .csv(path)
     )
