@@ -31,6 +31,16 @@ class Analysis:
     daily: DataFrame
     means: DataFrame
 
+    def materialized(self, spark: SparkSession, path: str) -> "Analysis":
+        """The same analysis with the slice means written once to ``path`` and read back.
+
+        The means are a calendar-sized table used by every comparison; writing
+        them once keeps later outputs from recomputing the scan and aggregation
+        and cuts the lineage at a durable table in the shared folder.
+        """
+        self.means.write.mode("overwrite").parquet(path)
+        return Analysis(self.specs, self.anchors, self.cal_days, self.daily, spark.read.parquet(path))
+
     def missing(self) -> DataFrame:
         return missing_slices(self.cal_days, self.means)
 

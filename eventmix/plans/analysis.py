@@ -55,6 +55,11 @@ def default_analysis(spark: SparkSession, data_dir: str, **kwargs) -> Analysis:
     return analyse(spark, news_events(spark, data_dir), DEFAULT_SPEC, **kwargs)
 
 
+def compared_analysis(spark: SparkSession, data_dir: str) -> Analysis:
+    """The default analysis with its slice means materialized, for jobs that compare slices."""
+    return default_analysis(spark, data_dir).materialized(spark, scratch_path(spark, "slice-means"))
+
+
 def slice_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily meeting prevalence per slice and listed country, calendar file days only."""
     return default_analysis(spark, data_dir).means.drop("spec_id")
@@ -123,7 +128,7 @@ def _present_groups(means: DataFrame) -> list[str]:
 
 def prevalence_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice-by-country matrix of mean prevalence, written as a table and read back."""
-    means = default_analysis(spark, data_dir).means
+    means = compared_analysis(spark, data_dir).means
     matrix = to_matrix(means, _present_groups(means)).drop("spec_id")
     return write_table(spark, matrix, "prevalence-matrix")
 
@@ -141,7 +146,7 @@ FROM ({DEFAULT_MEANS_SQL}) GROUP BY 1
 
 def nearest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every file day of the event table, the nearest present slice key (ties to the later)."""
-    keys = present_keys(default_analysis(spark, data_dir).means)
+    keys = present_keys(compared_analysis(spark, data_dir).means)
     targets = news_events(spark, data_dir).select(
         F.lit(0).cast("bigint").alias("spec_id"), F.col("file_day").alias("target")
     )
@@ -160,7 +165,7 @@ QUALIFY row_number() OVER (PARTITION BY t.target
 
 def adjacent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive present slice keys, jumping over missing slices and the block gap."""
-    return pairs_of_neighbours(default_analysis(spark, data_dir).means).drop("spec_id")
+    return pairs_of_neighbours(compared_analysis(spark, data_dir).means).drop("spec_id")
 
 
 _ADJACENT_SQL = f"""
@@ -196,7 +201,7 @@ FROM p LEFT JOIN s ON s.k = p.{pair_key}
 def adjacent_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of the country-mix vectors of consecutive present slices."""
     return (
-        default_analysis(spark, data_dir)
+        compared_analysis(spark, data_dir)
         .adjacent()
         .select("pair_idx", "from_slice", "to_slice", "similarity")
     )
@@ -209,7 +214,7 @@ SELECT pair_idx, from_slice, to_slice, similarity FROM ({_cosine_sql(_ADJACENT_S
 
 def block_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key nearest the anchor paired with the key nearest each block anchor."""
-    a = default_analysis(spark, data_dir)
+    a = compared_analysis(spark, data_dir)
     return pairs_of_blocks(a.means, a.anchors).drop("spec_id").select(
         F.col("block_idx").cast("int").alias("block_idx"), "block_anchor", "from_slice", "to_slice"
     )
@@ -233,7 +238,7 @@ BLOCK_PAIRS_SQL = _BLOCKS_SQL
 def block_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year similarity: the latest present slice against the nearest slice of each block."""
     return (
-        default_analysis(spark, data_dir)
+        compared_analysis(spark, data_dir)
         .blocks()
         .select(F.col("block_idx").cast("int").alias("block_idx"), "from_slice", "to_slice", "similarity")
     )
@@ -250,7 +255,7 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The three outputs go to one new folder below the checkpoint root; the
     report is returned as read back from its written table.
     """
-    a = default_analysis(spark, data_dir)
+    a = compared_analysis(spark, data_dir)
     out = scratch_path(spark, "similarity-report")
     write_table(spark, a.missing().drop("spec_id"), "missing", f"{out}/missing_slices")
     write_table(
@@ -271,7 +276,7 @@ FROM ({_cosine_sql(_BLOCKS_SQL, "block_idx")})
 
 def slice_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity between every pair of present slices (from_slice < to_slice)."""
-    means = default_analysis(spark, data_dir).means
+    means = compared_analysis(spark, data_dir).means
     return pair_similarity(all_key_pairs(means), means, []).select("from_slice", "to_slice", "similarity")
 
 
@@ -288,7 +293,7 @@ SELECT from_slice, to_slice, similarity FROM ({_cosine_sql(_ALL_PAIRS_SQL, "pid"
 
 def most_changed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five consecutive slice pairs whose country mix changed most (lowest similarity)."""
-    adjacent = default_analysis(spark, data_dir).adjacent().where(F.col("similarity").isNotNull())
+    adjacent = compared_analysis(spark, data_dir).adjacent().where(F.col("similarity").isNotNull())
     w = Window.partitionBy("spec_id").orderBy(F.col("similarity").asc(), F.col("from_slice").asc())
     return (
         adjacent.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -307,7 +312,7 @@ QUALIFY rank <= 5
 
 def year_over_year_group_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed country: its mean in the latest slice against the slice nearest a block earlier."""
-    a = default_analysis(spark, data_dir)
+    a = compared_analysis(spark, data_dir)
     pair = pairs_of_blocks(a.means, a.anchors).where(F.col("block_idx") == 1).select(
         "spec_id", F.col("from_slice").alias("baseline_slice"), F.col("to_slice").alias("prior_slice")
     )
@@ -346,7 +351,7 @@ LEFT JOIN m b ON b.slice_start = p.to_slice AND b.grp = g.grp
 
 def group_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine of two countries' slice-mean series over the slices both have."""
-    means = default_analysis(spark, data_dir).means
+    means = compared_analysis(spark, data_dir).means
     pairs = spark.createDataFrame(
         [(0, g1, g2) for g1, g2 in combinations(sorted(params.ANALYSIS_GROUPS), 2)],
         "spec_id bigint, g1 string, g2 string",
@@ -440,7 +445,7 @@ FROM m QUALIFY rank <= 5
 
 def similar_slice_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slices grouped into sets linked by chains of near-identical country mixes."""
-    means = default_analysis(spark, data_dir).means
+    means = compared_analysis(spark, data_dir).means
     sims = pair_similarity(all_key_pairs(means), means, [])
     edges = sims.where(F.col("similarity") >= NEAR_IDENTICAL).select(
         "spec_id", F.col("from_slice").alias("src"), F.col("to_slice").alias("dst")
@@ -508,7 +513,9 @@ def yoy_similarity_by_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = [dt.date(2020, 5, 1) + dt.timedelta(days=i) for i in range(30)]
     specs = [cal.AnalysisSpec(anchor=a) for a in anchors]
     ids = [int(a.strftime("%Y%m%d")) for a in anchors]
-    a = analyse_spec_list(spark, news_events(spark, data_dir), specs, ids)
+    a = analyse_spec_list(spark, news_events(spark, data_dir), specs, ids).materialized(
+        spark, scratch_path(spark, "anchor-means")
+    )
     blocks = a.blocks().where(F.col("block_idx") == 1)
     return blocks.join(a.specs.select("spec_id", F.col("anchor_day").alias("anchor")), "spec_id").select(
         "anchor", "from_slice", "to_slice", "similarity"

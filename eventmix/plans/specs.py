@@ -126,7 +126,9 @@ MULTI_SPEC_SLICE_MEANS_SQL = _MULTI_MEANS_SQL
 
 def multi_spec_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity report of every valid parameter set, written with one folder per spec."""
-    a = analyse_specs(news_events(spark, data_dir), _specs(spark, data_dir))
+    a = analyse_specs(news_events(spark, data_dir), _specs(spark, data_dir)).materialized(
+        spark, scratch_path(spark, "multi-spec-means")
+    )
     report = a.report()
     path = scratch_path(spark, "multi-spec-report")
     report.write.mode("overwrite").partitionBy("spec_id").parquet(path)
