@@ -54,6 +54,8 @@ def read_event_files(
         spark.read.schema(schema)
         .options(**READ_OPTIONS)
         .option("header", "false")
+        # Files may hold fewer fields than ``width``; missing trailing fields are null.
+        .option("mode", "PERMISSIVE")
         .csv(list(paths) if not isinstance(paths, str) else paths)
         .select(
             F.col("_metadata.file_path").alias("_path"),

@@ -22,7 +22,6 @@ from eventmix.operators import calendar as cal
 from eventmix.session import checkpoint_root
 from eventmix.sources import day_store
 from eventmix.sources.store_index import COMPLETE, complete_days
-from eventmix.sources.tables import NEWS_EVENT_COLUMNS
 
 LISTING_COLUMNS = ("file_day", "file_name", "stored_at", "origin", "status", "size_bytes")
 
@@ -82,7 +81,7 @@ def ingest_pending(
     if wrote:
         day_store.write_days(rows, store_path, files_per_day=files_per_day)
         written = (
-            day_store.read_days(spark, store_path, NEWS_EVENT_COLUMNS)
+            day_store.read_days(spark, store_path, source.columns)
             .join(F.broadcast(pending), "file_day", "left_semi")
             .groupBy("file_day")
             .agg(F.count(F.lit(1)).alias("rows_written"))
