@@ -36,3 +36,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings the jobs are written for on a large cluster: adaptive execution
+# (runtime broadcast decisions, partition coalescing, skew-join splitting) and
+# input splits that keep a task's share of a large day well inside memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Set ``CLUSTER_SETTINGS`` on a session (values already set by the caller win)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
