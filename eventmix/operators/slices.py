@@ -83,10 +83,8 @@ def prevalence_matrix(means: DataFrame, groups: list[str]) -> DataFrame:
     ``groups`` fixes the column order; groups never seen in any slice get no
     column. The pivot values are given so the plan stays lazy.
     """
-    seen = [g for g in groups]
-    wide = (
+    return (
         means.groupBy("spec_id", "slice_start")
-        .pivot("grp", seen)
+        .pivot("grp", list(groups))
         .agg(F.first("mean_prevalence"))
     )
-    return wide

@@ -1,8 +1,8 @@
 """Default parameters of the meeting-prevalence analysis.
 
-The values below are the ones the published analysis used: a "meeting" is any
-of four event codes, five countries are compared, and the calendar is 36
-five-day slices per block with two blocks 365 days apart.
+By default a "meeting" is any of four event codes, five countries are
+compared, and the calendar is 36 five-day slices per block with two blocks
+365 days apart, ending on 2020-05-30.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ SLICES_PER_BLOCK = 36
 BLOCK_EVERY_DAYS = 365
 BLOCKS = 2
 
-# Latest day of the published run; the newest slice key it printed is 2020-05-26.
+# Default latest day of the analysis.
 DEFAULT_ANCHOR = dt.date(2020, 5, 30)
 
 # Daily event files are named by this prefix, the day as yyyyMMdd and this suffix.

@@ -29,7 +29,6 @@ from eventmix.operators.maps import merge_count_maps, merge_list_maps
 from eventmix.operators.rates import count_hits, with_prevalence
 from eventmix.operators.events import flag_events
 from eventmix.operators.slices import (
-    missing_slices as keys_without_means,
     prevalence_matrix as to_matrix,
     present_keys,
     slice_coverage,

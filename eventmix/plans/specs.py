@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from eventmix.functions.dates import day_file_name
 from eventmix.operators import calendar as cal
 from eventmix.operators.analysis import analyse_specs
-from eventmix.plans.common import write_table
 from eventmix.plans.sql_parts import EVENT_DAY_SQL
 from eventmix.session import scratch_path
 from eventmix.sources.store_index import complete_days

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that state the jobs' results.
+"""SQL fragments shared by the independent SQL statements of the jobs' results.
 
 They are written for DuckDB over views named like the tables, and exist so the
 test suite can compare each job with an independent statement of its result.

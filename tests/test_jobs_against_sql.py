@@ -1,4 +1,4 @@
-"""Every job that has reference SQL is compared with DuckDB over the same tables."""
+"""Every job that has an SQL statement of its result is compared with DuckDB over the same tables."""
 
 import datetime as dt
 import math
