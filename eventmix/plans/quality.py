@@ -21,8 +21,10 @@ from eventmix.sources.tables import news_events, read_table
 
 # Rank error allowed to approximate quantiles, as 1 / accuracy of the sketch.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# Size (log2 of buckets) of the distinct-count sketch: relative standard error
+# about 0.4%. The sketch counts small sets exactly (list and set modes) and
+# switches to HyperLogLog only once a day holds many ids.
+DISTINCT_SKETCH_LG_K = 16
 
 
 def _whole_row_groups(events: DataFrame) -> DataFrame:
@@ -206,10 +208,11 @@ FROM news_events WHERE ({EVENT_DAY_SQL}) IS NULL
 
 
 def approx_daily_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and an approximate count of distinct event ids per file day (HyperLogLog++)."""
+    """Rows and an approximate count of distinct event ids per file day (mergeable HLL sketch)."""
+    sketch = F.hll_sketch_agg("global_event_id", DISTINCT_SKETCH_LG_K)
     return news_events(spark, data_dir).groupBy("file_day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("global_event_id", rsd=DISTINCT_RSD).alias("distinct_events"),
+        F.hll_sketch_estimate(sketch).alias("distinct_events"),
     )
 
 
