@@ -51,6 +51,7 @@ NEAR_IDENTICAL = 0.995
 
 
 def default_analysis(spark: SparkSession, data_dir: str, **kwargs) -> Analysis:
+    """The default analysis (anchor 2020-05-30) over the event table in ``data_dir``."""
     return analyse(spark, news_events(spark, data_dir), DEFAULT_SPEC, **kwargs)
 
 
