@@ -21,9 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmix.llm.common import stored
+from eventmix.llm.common import corpus_table, stored
 from eventmix.session import scratch_path
-from eventmix.sources.tables import read_table
 
 DICTIONARY_FRAME = 0x184D2A5D  # magic number of the skippable frame with the dictionary
 END = b"\r\n\r\n"
@@ -232,7 +231,7 @@ def mark_revisits(pages: DataFrame, *, id_col: str, min_bytes: int = 0) -> DataF
 
 def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = None, min_bytes: int = 0) -> DataFrame:
     """Archive every page, storing repeated payloads once, and return what the archives hold."""
-    pages = read_table(spark, data_dir, "pages").select(
+    pages = corpus_table(spark, data_dir, "pages").select(
         "page_id", F.col("url").alias("uri"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     )
     name = lambda page_id: F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")))

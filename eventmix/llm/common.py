@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -18,8 +20,26 @@ from eventmix.sources.tables import read_table
 REMEMBERED_WORDS = 1 << 19
 
 
+_shared: set[str] = set()  # applications whose executors have the package
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python processes run parts of it."""
+    package, application = Path(__file__).parents[1], spark.sparkContext.applicationId
+    if application not in _shared and package.is_dir():
+        place = Path(tempfile.mkdtemp(prefix="package-"), package.name)
+        spark.sparkContext.addPyFile(shutil.make_archive(str(place), "zip", package.parent, package.name))
+    _shared.add(application)
+
+
+def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, ready for operators that run Python on the executors."""
+    share_package(spark)
+    return read_table(spark, data_dir, name)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return corpus_table(spark, data_dir, "documents")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

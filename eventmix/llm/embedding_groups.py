@@ -12,9 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmix.llm.common import stored
+from eventmix.llm.common import corpus_table, stored
 from eventmix.llm.components import connected_components, join_labels
-from eventmix.sources.tables import read_table
 
 # Rows of a cell that one task compares with as many others, and rows it
 # multiplies at a time.
@@ -184,4 +183,4 @@ def near_duplicate_vectors(
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return near_duplicate_vectors(corpus_table(spark, data_dir, "embeddings"))
