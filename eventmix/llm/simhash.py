@@ -27,7 +27,7 @@ from eventmix.llm.components import connected_components, join_labels
 BITS = 64
 SEED = 42
 # Fingerprints a cell is meant to hold, and variants a task lists at a time.
-CELL_ROWS = 1000
+CELL_ROWS = 8000
 VARIANTS = 1 << 22
 
 
