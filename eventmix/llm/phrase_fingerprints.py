@@ -59,6 +59,7 @@ def phrases(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
         labels = tossed(labels, opens)
     peak = np.zeros(len(labels), dtype=bool)
     peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    peak[opens[1:] - 1] = False  # the symbol after these belongs to another text
     peak[opens] = True
     start = np.flatnonzero(peak)
     place = np.arange(len(names)) - np.repeat(start, np.diff(np.concatenate([start, [len(names)]])))
