@@ -1,8 +1,8 @@
 """HTML expressions for ranking pages, built on Spark's regular-expression functions.
 
-Pages are flat markup with closed ``tr`` and ``td`` tags. Tag and attribute
-names are matched case-insensitively; comments and script contents are
-removed before anything else so markup inside them is never seen.
+Pages are flat markup; the closing tags of rows and cells may be left out. Tag
+and attribute names are matched case-insensitively; comments and script contents
+are removed before anything else so markup inside them is never seen.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Patterns (Java regular expressions).
-COMMENT = r"(?s)<!--.*?-->"
-SCRIPT_BODY = r"(?is)(<script\b[^>]*>).*?(</script\s*>)"
+# A comment, or a script with its tags in groups 1 and 2, whichever opens first:
+# a comment may mention scripts, and a script may hold what looks like a comment.
+IGNORED = r"(?is)<!--.*?(?:-->|\z)|(<script\b[^>]*>).*?(</script\s*>)"
 # A table whose immediately preceding sibling element is a ul: the ul closes and
 # only text (no other element) comes before the table opens. Group 1 is its body.
 TABLE_AFTER_UL = r"(?is)</ul\s*>[^<]*<table\b[^>]*>(.*?)</table\s*>"
-TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
-TD_BODY = r"(?is)<td\b[^>]*>(.*?)</td\s*>"
+# Rows and cells end at their closing tag or where the next one opens.
+TABLE_ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|</tbody\b|\z)"
+TD_BODY = r"(?is)<td\b[^>]*>(.*?)(?=</td\s*>|<t[dh]\b|\z)"
 TD_ATTRS = r"(?is)<td\b([^>]*)>"
 COLSPAN_5 = r"""(?i)(^|\s)colspan\s*=\s*("5"|'5'|5)(\s|/|$)"""
 TAG = r"<[^>]*>"
@@ -27,7 +29,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def strip_ignored(html: Column) -> Column:
     """Remove comments and the contents of script elements (the script tags stay)."""
-    return F.regexp_replace(F.regexp_replace(html, COMMENT, ""), SCRIPT_BODY, "$1$2")
+    return F.regexp_replace(html, IGNORED, "$1$2")
 
 
 def ranking_table_bodies(html: Column) -> Column:
@@ -51,10 +53,13 @@ def td_attributes(row: Column) -> Column:
 def unescape_entities(text: Column) -> Column:
     """Decode HTML character references (named and numeric) on the JVM.
 
-    Only values holding ``&`` pay for the call.
+    Only values holding ``&`` pay for the call. The decoder knows the names of
+    HTML 4, which lacks ``&apos;``.
     """
     decoded = F.reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text
+        F.lit("org.apache.commons.text.StringEscapeUtils"),
+        F.lit("unescapeHtml4"),
+        F.replace(text, F.lit("&apos;"), F.lit("'")),
     )
     return F.when(F.instr(text, "&") > 0, decoded).otherwise(text)
 

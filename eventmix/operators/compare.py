@@ -163,9 +163,7 @@ def all_key_pairs(means: DataFrame) -> DataFrame:
     return a.join(b, "spec_id").where(F.col("from_slice") < F.col("to_slice"))
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, *, max_iterations: int = 1000
-) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components by iterative minimum-label propagation.
 
     ``nodes``: ``spec_id, node``; ``edges``: ``spec_id, src, dst`` (undirected).
@@ -179,7 +177,7 @@ def connected_components(
         edges.select("spec_id", F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
     labels = nodes.select("spec_id", "node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offers = (
             both.join(labels.withColumnRenamed("node", "src"), ["spec_id", "src"])
             .groupBy("spec_id", F.col("dst").alias("node"))
@@ -203,4 +201,3 @@ def connected_components(
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")

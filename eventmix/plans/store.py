@@ -90,8 +90,8 @@ def write_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     events = news_events(spark, data_dir)
     path = scratch_path(spark, "day-store")
     day_store.write_days(events, path)
-    latest = events.agg(F.max("file_day").alias("file_day"))
-    day_store.write_days(events.join(F.broadcast(latest), "file_day", "left_semi"), path)
+    latest = events.agg(F.max("file_day")).first()[0]
+    day_store.write_days(events.where(F.col("file_day") == F.lit(latest)), path)
     stored = day_store.read_days(spark, path, NEWS_EVENT_COLUMNS)
     return stored.groupBy("file_day").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("global_event_id").alias("distinct_ids")

@@ -9,6 +9,7 @@ commas and newlines inside values are quoted RFC 4180 style.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,12 @@ def text_schema(columns: Sequence[str], day_column: str | None = DAY_COLUMN) ->
     return T.StructType(fields)
 
 
-def write_days(df: DataFrame, path: str, *, files_per_day: int | None = None) -> None:
-    """Write rows into the store, replacing exactly the day folders present in ``df``.
+def write_days(
+    df: DataFrame, path: str, *, files_per_day: int | None = None, days: Sequence[dt.date] = ()
+) -> None:
+    """Write rows into the store, replacing exactly the day folders present in ``df`` or listed in ``days``.
+
+    A listed day without rows is replaced by a file that holds only the header.
 
     Without ``files_per_day`` the write is narrow: each task writes its own rows
     per day, which suits input that arrives clustered by day. With it, rows are
@@ -77,6 +82,11 @@ def write_days(df: DataFrame, path: str, *, files_per_day: int | None = None) ->
         .partitionBy(DAY_COLUMN)
         .csv(path)
     )
+    if days:
+        found = {r[0] for r in df.where(F.col(DAY_COLUMN).isin(list(days))).select(DAY_COLUMN).distinct().collect()}
+        nothing = df.sparkSession.createDataFrame([], text_schema([c for c in df.columns if c != DAY_COLUMN], None))
+        for day in sorted(set(days) - found):
+            nothing.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{path}/{DAY_COLUMN}={day}")
 
 
 def append_days(df: DataFrame, path: str) -> None:
@@ -85,11 +95,11 @@ def append_days(df: DataFrame, path: str) -> None:
 
 
 def read_days(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the store with a fixed all-text schema (no inference); ``file_day`` from the folder."""
-    schema = text_schema(columns)
-    return (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("header", "true")
-        .csv(path)
-    )
+    """The given columns of the store, all as text (no inference); ``file_day`` comes from the folder.
+
+    Columns are bound by the names in the files' headers. A file whose header
+    differs from that of the others is an error.
+    """
+    files = spark.read.options(**READ_OPTIONS).option("header", "true")
+    schema = text_schema(files.csv(path).columns)
+    return files.schema(schema).option("enforceSchema", "false").csv(path).select(*columns)

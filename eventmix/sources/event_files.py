@@ -1,13 +1,13 @@
 """Reading daily headered CSV event files, binding columns by header name.
 
-Files may list their columns in any order. Every file is read without a
-header as plain text fields; the first record of each file is its header,
-which maps field positions to column names for that file's rows. Nothing is
+Files may list their columns in any order. The header of each file is looked up
+first, then all files with the same header are read together. Nothing is
 type-inferred, so codes keep leading zeros and values keep their white space.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,51 +31,40 @@ def file_day_from_path(path: F.Column) -> F.Column:
     )
 
 
+def file_headers(spark: SparkSession, paths: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files of each header: one line per file is brought together, not the text."""
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    first = (
+        lines.where("_metadata.file_block_start = 0")
+        .select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"), "value")
+        .groupBy("path")
+        .agg(F.min_by("value", "at").alias("header"))
+    )
+    files: dict[tuple[str, ...], list[str]] = {}
+    for path, header in first.collect():
+        files.setdefault(tuple(next(csv.reader([header]))), []).append(path)
+    return files
+
+
 def read_event_files(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str],
-    *,
-    width: int | None = None,
-    reject_missing: bool = True,
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], *, reject_missing: bool = True
 ) -> DataFrame:
     """Rows of headered CSV files as text, columns picked by header name.
 
-    ``columns`` are the columns to return; ``width`` is the largest number of
-    fields a file may have (default: ``len(columns)``, raise it when files hold
-    more columns than requested). Output: ``file_day`` (from the path) and the
-    requested columns exactly as written, null distinct from the empty string.
-    With ``reject_missing`` a file whose header lacks a requested column raises
-    ``MissingColumnsError`` naming it.
+    Output: ``file_day`` (from the path) and the requested columns exactly as
+    written, null distinct from the empty string; other columns of the files are
+    ignored, however many there are. Files are read in groups of equal headers.
+    With ``reject_missing`` files whose header lacks a requested column raise
+    ``MissingColumnsError``, which names columns and files; else it is null.
     """
-    n = width or len(columns)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(n)])
-    raw = (
-        spark.read.schema(schema)
-        .options(**READ_OPTIONS)
-        .option("header", "false")
-        # Files may hold fewer fields than ``width``; missing trailing fields are null.
-        .option("mode", "PERMISSIVE")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.array(*[F.col(f"_c{i}") for i in range(n)]).alias("_values"),
-        )
-    )
-    # A multi-line CSV file is never split, so its first record has the least
-    # position among the file's records.
-    headers = raw.groupBy("_path").agg(F.min_by("_values", "_pos").alias("_names"), F.min("_pos").alias("_first"))
-    if reject_missing:
-        wanted = F.array(*[F.lit(c) for c in columns])
-        bad = headers.where(F.size(F.array_except(wanted, F.col("_names"))) > 0).select("_path")
-        missing = [r[0] for r in bad.limit(20).collect()]
-        if missing:
-            raise MissingColumnsError(f"header lacks expected columns in: {missing}")
-    rows = raw.join(headers, "_path").where(F.col("_pos") != F.col("_first"))
-    named = F.filter(F.arrays_zip("_names", "_values"), lambda e: e["_names"].isNotNull())
-    by_name = F.map_from_entries(named)
-    return rows.select(
-        file_day_from_path(F.col("_path")).alias("file_day"),
-        *[by_name[F.lit(c)].alias(c) for c in columns],
-    )
+    files = file_headers(spark, paths)
+    missing = {path: sorted(set(columns) - set(names)) for names, own in files.items() for path in own}
+    if reject_missing and any(missing.values()):
+        raise MissingColumnsError(f"headers lack expected columns: { {p: m for p, m in missing.items() if m} }")
+    text = lambda names: T.StructType([T.StructField(name, T.StringType()) for name in names])
+    result = spark.createDataFrame([], text(columns)).select(F.lit(None).cast("date").alias("file_day"), *columns)
+    for names, own in files.items():
+        rows = spark.read.schema(text(names)).options(**READ_OPTIONS | {"header": "true", "mode": "PERMISSIVE"}).csv(own)
+        picked = [F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in columns]
+        result = result.unionByName(rows.select(file_day_from_path(F.col("_metadata.file_path")).alias("file_day"), *picked))
+    return result

@@ -38,7 +38,9 @@ def read_listing(spark: SparkSession, listing_path: str) -> DataFrame | None:
     """Entries this store has recorded so far, or ``None`` before the first run."""
     try:
         return spark.read.parquet(listing_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -63,8 +65,8 @@ def ingest_pending(
     """Ingest the pending days of ``spec``'s calendar (or of ``days``) from ``source``.
 
     Returns this run's report, ``file_day, rows_written``, read back from the
-    listing entries the run appended. A pending day without source rows is
-    recorded complete with 0 rows.
+    listing entries the run appended. A pending day without source rows
+    becomes an empty day of the store.
     """
     checkpoint_root(spark)
     wanted = spec_days(spark, spec) if days is None else days.select("file_day").distinct()
@@ -74,20 +76,16 @@ def ingest_pending(
     if pending.limit(1).count() == 0:
         return spark.createDataFrame([], "file_day date, rows_written bigint")
 
-    rows = source.where(spec.day_predicate("file_day")).join(
-        F.broadcast(pending), "file_day", "left_semi"
+    # The calendar bounds these days; as literals they prune both the source and the store.
+    days_to_write = [r[0] for r in pending.collect()]
+    in_pending = F.col("file_day").isin(days_to_write)
+    day_store.write_days(source.where(in_pending), store_path, files_per_day=files_per_day, days=days_to_write)
+    written = (
+        day_store.read_days(spark, store_path, source.columns)
+        .where(in_pending)
+        .groupBy("file_day")
+        .agg(F.count(F.lit(1)).alias("rows_written"))
     )
-    wrote = rows.limit(1).count() > 0
-    if wrote:
-        day_store.write_days(rows, store_path, files_per_day=files_per_day)
-        written = (
-            day_store.read_days(spark, store_path, source.columns)
-            .join(F.broadcast(pending), "file_day", "left_semi")
-            .groupBy("file_day")
-            .agg(F.count(F.lit(1)).alias("rows_written"))
-        )
-    else:
-        written = spark.createDataFrame([], "file_day date, rows_written bigint")
 
     run_id = uuid.uuid4().hex
     entries = pending.join(written, "file_day", "left").select(

@@ -173,31 +173,30 @@ def late_row_split(
 
 
 def drop_repeated_rows(
-    events: DataFrame,
-    sink_path: str,
-    checkpoint: str,
-    *,
-    watermark_days: int = 2,
-    available_now: bool = True,
+    events: DataFrame, sink_path: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Emit each distinct whole row once, dropping exact repeats (nulls equal).
 
-    Equal rows share their ``file_day``, so the watermark on the file day lets
-    Spark forget rows of days the stream has moved past instead of keeping
-    every row ever seen. Files must arrive within ``watermark_days`` of the
-    newest file day seen; the file sink commits each batch exactly once.
+    Equal rows share their ``file_day``, so a batch is compared with what earlier
+    batches stored for its days only. Nothing is forgotten: a file that lands
+    long after its day is treated like any other. Each batch writes into a
+    folder named by its batch id, replaced on replay.
     """
-    cols = events.columns
-    keyed = events.withColumn("_file_ts", F.col("file_day").cast("timestamp"))
-    deduped = keyed.withWatermark("_file_ts", f"{watermark_days} days").dropDuplicates(
-        [*cols, "_file_ts"]
-    )
-    writer = (
-        deduped.drop("_file_ts")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        days = [r[0] for r in batch.select("file_day").distinct().collect()]
+        new = batch.distinct()
+        if batch_id > 0:
+            same_days = F.col("file_day").isin([d for d in days if d is not None])
+            if None in days:
+                same_days = same_days | F.col("file_day").isNull()
+            stored = batch.sparkSession.read.schema(T.StructType([*batch.schema, T.StructField("batch_id", T.LongType())])).parquet(sink_path)
+            new = new.subtract(stored.where((F.col("batch_id") < batch_id) & same_days).select(*batch.columns))
+        new.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink_path)
+    return writer.start()

@@ -89,3 +89,21 @@ def test_ingest_twice_writes_once(spark):
     assert ingest_pending(spark, **kwargs).count() == 0
     stored = spark.read.csv(f"{root}/store", header=True)
     assert stored.count() == 2
+
+
+def test_wider_files_and_missing_columns_are_named(spark, tmp_path):
+    (tmp_path / "20200101.csv").write_text("a,b,c,d\n1,2,3,4\n")
+    (tmp_path / "20200102.csv").write_text("d,a\n5,6\n")
+    got = sorted(tuple(r)[1:] for r in read_event_files(spark, str(tmp_path), ["d", "a"]).collect())
+    assert got == [("4", "1"), ("5", "6")]
+    with pytest.raises(MissingColumnsError, match="'b'.*|20200102"):
+        read_event_files(spark, str(tmp_path), ["b"])
+
+
+def test_a_day_can_be_replaced_by_nothing(spark, tmp_path):
+    path, day = f"{tmp_path}/store", dt.date(2020, 1, 2)
+    rows = spark.createDataFrame([("1", "x", dt.date(2020, 1, 1)), ("2", "y", day)], "a string, b string, file_day date")
+    day_store.write_days(rows, path)
+    day_store.write_days(rows.where("a = '0'"), path, days=[day])
+    assert [tuple(r) for r in day_store.read_days(spark, path, ["b", "a"]).collect()] == [("x", "1")]
+    assert list((tmp_path / "store" / "file_day=2020-01-02").glob("part-*"))

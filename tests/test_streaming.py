@@ -69,3 +69,13 @@ def test_late_rows_split(spark, landing):
     late = sorted((r.global_event_id, r.lag_days) for r in spark.read.parquet(f"{root}/late").collect())
     assert late == [(2, 31)]
     assert spark.read.parquet(f"{root}/main").count() == 8
+
+
+def test_repeats_are_known_when_a_file_lands_days_late(spark):
+    root = scratch_path(spark, "late-files")
+    start = lambda: S.drop_repeated_rows(S.event_stream(spark, f"{root}/in", _all_rows(spark).schema), f"{root}/sink", f"{root}/ckpt")
+    for day in (1, 10, 11, 5, 1):
+        row = (day, D(2020, 1, day), None, "NZL", "036")
+        spark.createDataFrame([row, row], _all_rows(spark).schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        start().awaitTermination()
+    assert sorted(r.global_event_id for r in spark.read.parquet(f"{root}/sink").collect()) == [1, 5, 10, 11]
