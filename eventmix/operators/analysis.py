@@ -9,8 +9,10 @@ partial aggregation of events by day and group.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmix.functions.dates import event_day
@@ -100,6 +102,17 @@ def analyse(
     return Analysis(specs, anchors, cal_days, daily, means)
 
 
+def within_days(days: DataFrame, column: str = "file_day") -> Column:
+    """A predicate for the given days as literal ranges, which reach the scan.
+
+    Neighbouring days make one range, so a calendar gives about one per block.
+    """
+    distinct = days.select(F.col(column).alias("day")).distinct()
+    run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))
+    ranges = distinct.withColumn("run", run).groupBy("run").agg(F.min("day"), F.max("day")).collect()
+    return reduce(or_, (F.col(column).between(F.lit(low), F.lit(high)) for _, low, high in ranges), F.lit(False))
+
+
 def specs_daily_counts(events: DataFrame, specs: DataFrame, cal_days: DataFrame) -> DataFrame:
     """Daily hits and totals for every spec of a validated spec table.
 
@@ -109,9 +122,8 @@ def specs_daily_counts(events: DataFrame, specs: DataFrame, cal_days: DataFrame)
     scanned and shuffled once however many specs there are.
     """
     file_days = cal_days.select("spec_id", F.col("day").alias("file_day")).distinct()
-    needed = file_days.select("file_day").distinct()
     compact = (
-        events.join(needed, "file_day", "left_semi")
+        events.where(within_days(file_days))
         .select(
             "file_day",
             event_day("date_added").alias("day"),

@@ -27,9 +27,13 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_LG_K = 16
 
 
-def _whole_row_groups(events: DataFrame) -> DataFrame:
-    """One row per distinct whole row (nulls equal) with its number of copies ``n``."""
-    return events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+def _whole_row_groups(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each distinct whole row (nulls equal) with its number of copies ``n``.
+
+    A digest stands for the other columns, so long addresses are not shuffled.
+    """
+    whole = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
+    return events.groupBy(*columns, F.sha2(whole, 256).alias("row_digest")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def event_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ WHERE day IS NOT NULL AND sql_day IS NOT NULL GROUP BY 1
 def file_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality profile per daily file: volume, distinct ids, exact repeats, bad dates, late and listed rows."""
     events = news_events(spark, data_dir)
-    groups = _whole_row_groups(events)
+    groups = _whole_row_groups(events, "file_day", "global_event_id", "date_added", "actor1_country_code")
     day = event_day("date_added")
     n = F.col("n")
     return groups.groupBy("file_day").agg(
@@ -104,7 +108,7 @@ FROM news_events e JOIN d ON d.file_day = e.file_day GROUP BY 1
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids with more than one row: copies, distinct versions, first and last file day."""
-    groups = _whole_row_groups(news_events(spark, data_dir))
+    groups = _whole_row_groups(news_events(spark, data_dir), "global_event_id", "file_day")
     return (
         groups.groupBy("global_event_id")
         .agg(

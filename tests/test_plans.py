@@ -1,6 +1,6 @@
 """Physical plans: filters reach the scan, no Python evaluation, bounded broadcasts."""
 
-from eventmix.plans import analysis, daily, ranking, store
+from eventmix.plans import analysis, daily, ranking, specs, store
 
 
 import contextlib
@@ -32,3 +32,8 @@ def test_no_python_in_jobs(spark, sf01):
     for job in (daily.daily_prevalence, ranking.ranking_table_rows, analysis.top_groups_per_slice):
         plan = _plan(job(spark, sf01))
         assert "EvalPython" not in plan
+
+
+def test_many_specs_read_only_their_calendars_days(spark, sf01):
+    pushed = _plan(specs.multi_spec_slice_means(spark, sf01)).split("PushedFilters:")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(file_day" in pushed
