@@ -23,6 +23,8 @@ from eventmix.llm.common import REMEMBERED_WORDS, documents, tokenizer_file
 SENTENCE_CUT, FREE_CUT = 8, 48
 # Where no sentence ends for so many tokens, a cut becomes possible anyway.
 LONGEST_UNCUT = 32
+# A run of English letters with signs after it, which most runs are.
+PLAIN_RUN = re.compile(rb"([A-Za-z]+)([.,;:!?]*)").fullmatch
 # Tokens that are packed at a time; what a task holds does not grow beyond
 # these and one document.
 BLOCK = 1 << 20
@@ -44,20 +46,45 @@ class WordTokenizer:
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_sentence[[i for token, i in vocabulary.items() if re.search(r"[.!?][\"')]*(</w>)?$", token)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {}
+        # Whether the tokenizer treats words and the signs after them as assumed for plain runs.
+        plain = self.part(b"probe") + self.part(b".,")
+        self.has_plain = plain == self.library([b"Probe.,"])[0] == self.library([b"pRobe.,"])[0]
+
+    def library(self, runs: list[bytes]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast([run.decode() for run in runs], add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in coded)]
+
+    def part(self, part: bytes) -> bytes:
+        """The ids of a lower-case word or of a group of signs, without the library's text clean-up."""
+        if (ids := self.parts.get(part)) is None:
+            found = [token.id for token in self.tokenizer.model.tokenize(part.decode())]
+            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *found)
+        return ids
+
+    def learn(self, runs: set[bytes]) -> None:
+        """Remember the ids of new runs. Plain ones share the ids of their word and their signs."""
+        others = []
+        for run in runs:
+            if self.has_plain and (match := PLAIN_RUN(run)):
+                word, signs = match.groups()
+                self.known[run] = self.part(word.lower()) + (self.part(signs) if signs else b"")
+            else:
+                others.append(run)
+        if others:
+            self.known.update(zip(others, self.library(others)))
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit little-endian numbers."""
         known = self.known
         for some in batched(texts, 500):
             runs = [(text or "").encode().split() for text in some]
-            if new := list(set().union(*runs).difference(known)):
-                coded = self.tokenizer.encode_batch_fast([run.decode() for run in new], add_special_tokens=False)
-                ids = [x.ids for x in coded]
-                known.update(zip(new, [struct.pack(f"<{len(x)}I", *x) for x in ids]))
+            self.learn(set().union(*runs).difference(known))
             for own in runs:
                 yield b"".join(map(known.__getitem__, own))
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
+                self.parts.clear()
 
 
 @lru_cache(maxsize=1)
