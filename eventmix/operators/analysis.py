@@ -40,7 +40,7 @@ class Analysis:
         them once keeps later outputs from recomputing the scan and aggregation
         and cuts the lineage at a durable table in the shared folder.
         """
-        self.means.write.mode("overwrite").parquet(path)
+        self.means.write.parquet(path)
         return Analysis(self.specs, self.anchors, self.cal_days, self.daily, spark.read.parquet(path))
 
     def missing(self) -> DataFrame:
@@ -48,11 +48,11 @@ class Analysis:
 
     def adjacent(self) -> DataFrame:
         pairs = adjacent_pairs(self.means)
-        return pair_similarity(pairs, self.means, ["pair_idx"])
+        return pair_similarity(pairs, self.means)
 
     def blocks(self) -> DataFrame:
         pairs = block_pairs(self.means, self.anchors)
-        return pair_similarity(pairs, self.means, ["block_idx"])
+        return pair_similarity(pairs, self.means)
 
     def report(self) -> DataFrame:
         """Adjacent pairs then block pairs: ``spec_id, kind, pair_idx, from_slice, to_slice, similarity``."""

@@ -65,6 +65,11 @@ class AnalysisSpec:
         if isinstance(self.anchor, dt.datetime):
             raise ValueError("anchor must be a date; take the UTC day of a timestamp first")
 
+    @classmethod
+    def ending_today(cls, **parameters) -> "AnalysisSpec":
+        """The parameter set that counts back from the current UTC day."""
+        return cls(anchor=dt.datetime.now(dt.timezone.utc).date(), **parameters)
+
     @property
     def calendar_rows(self) -> int:
         """Upper bound on the number of (slice, day) rows of the calendar."""
@@ -104,7 +109,7 @@ class AnalysisSpec:
 def specs_frame(
     spark: SparkSession, specs: Sequence[AnalysisSpec], spec_ids: Sequence[int]
 ) -> DataFrame:
-    """A validated-spec table from parameter objects."""
+    """A validated-spec table from parameter objects, made of literals so that its size is known."""
     rows = [
         (
             int(i),
@@ -118,7 +123,10 @@ def specs_frame(
         )
         for s, i in zip(specs, spec_ids)
     ]
-    return spark.createDataFrame(rows, SPEC_SCHEMA)
+    structs = [
+        F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, SPEC_SCHEMA))) for row in rows
+    ]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:
@@ -156,33 +164,22 @@ def valid_specs(specs: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(specs: DataFrame) -> DataFrame:
+    """Each valid spec once per block, with ``block_idx`` and ``block_anchor``."""
+    blocks = specs.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_idx"))
+    back = F.col("block_idx") * F.col("block_every_days")
+    return blocks.withColumn("block_anchor", F.date_sub("anchor_day", back))
+
+
 def block_anchors(specs: DataFrame) -> DataFrame:
     """``spec_id, block_idx, block_anchor`` for blocks 0 .. blocks-1 of each valid spec."""
-    return specs.select(
-        "spec_id",
-        "anchor_day",
-        "block_every_days",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_idx"),
-    ).select(
-        "spec_id",
-        "block_idx",
-        F.date_sub("anchor_day", F.col("block_idx") * F.col("block_every_days")).alias(
-            "block_anchor"
-        ),
-    )
+    return _blocks(specs).select("spec_id", "block_idx", "block_anchor")
 
 
 def slice_calendar(specs: DataFrame) -> DataFrame:
     """``spec_id, block_idx, slice_idx, slice_start, slice_end`` (both ends inclusive)."""
-    anchors = block_anchors(specs).join(
-        specs.select("spec_id", "slice_days", "slices_per_block"), "spec_id"
-    )
-    sliced = anchors.select(
-        "spec_id",
-        "block_idx",
-        "block_anchor",
-        "slice_days",
-        F.explode(F.sequence(F.lit(0), F.col("slices_per_block") - 1)).alias("slice_idx"),
+    sliced = _blocks(specs).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("slices_per_block") - 1)).alias("slice_idx")
     )
     end = F.date_sub("block_anchor", F.col("slice_idx") * F.col("slice_days"))
     return sliced.select(

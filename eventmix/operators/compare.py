@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmix.functions.vectors import cosine_from_sums
+from eventmix.functions.vectors import cosine
 from eventmix.session import checkpoint_root
 from eventmix.operators.slices import present_keys
 
@@ -111,46 +111,36 @@ def block_pairs(means: DataFrame, anchors: DataFrame) -> DataFrame:
     )
 
 
-def pair_similarity(pairs: DataFrame, means: DataFrame, pair_keys: Sequence[str]) -> DataFrame:
-    """Cosine similarity of the two slices' mean vectors for every pair.
+def slice_vectors(means: DataFrame) -> DataFrame:
+    """``spec_id, slice_start, vector``: each slice's means ordered by group.
 
-    Dimensions are the groups with a mean in any present slice of the spec. The
-    similarity is null when either slice lacks one of them (the pair's matched
-    group count falls short) or either vector is all zero. ``pair_keys``
-    identify a pair, so repeated pairs (block 0 against itself and an adjacent
-    pair on the same slices) are scored separately. Pairs survive through a
-    left join even when their slices share no group.
+    The vector is null when the slice lacks a group that has a mean in another
+    slice of the spec, so all vectors of a spec have the same dimensions.
     """
-    ident = ["spec_id", *pair_keys, "from_slice", "to_slice"]
-    x = means.select(
-        "spec_id", F.col("slice_start").alias("from_slice"), "grp", F.col("mean_prevalence").alias("_x")
-    )
-    y = means.select(
-        "spec_id", F.col("slice_start").alias("to_slice"), "grp", F.col("mean_prevalence").alias("_y")
-    )
-    dims = means.groupBy("spec_id").agg(F.countDistinct("grp").alias("_n_dims"))
-    sums = (
-        pairs.select(*ident)
-        .join(x, ["spec_id", "from_slice"])
-        .join(y, ["spec_id", "to_slice", "grp"])
-        .groupBy(*ident)
-        .agg(
-            F.sum(F.col("_x") * F.col("_y")).alias("_dot"),
-            F.sum(F.col("_x") * F.col("_x")).alias("_xx"),
-            F.sum(F.col("_y") * F.col("_y")).alias("_yy"),
-            F.count(F.lit(1)).alias("_matched"),
-        )
-    )
-    scored = pairs.join(sums, ident, "left").join(dims, "spec_id", "left")
-    similarity = F.when(
-        F.col("_matched") == F.col("_n_dims"),
-        cosine_from_sums(F.col("_dot"), F.col("_xx"), F.col("_yy")),
+    dims = means.groupBy("spec_id").agg(F.size(F.collect_set("grp")).alias("_n_dims"))
+    values = means.groupBy("spec_id", "slice_start").agg(
+        F.sort_array(F.collect_list(F.struct("grp", "mean_prevalence"))).alias("_values")
     )
-    return scored.withColumn("similarity", similarity).drop(
-        "_dot", "_xx", "_yy", "_matched", "_n_dims"
+    complete = F.size("_values") == F.col("_n_dims")
+    return values.join(dims, "spec_id").select(
+        "spec_id", "slice_start", F.when(complete, F.col("_values.mean_prevalence")).alias("vector")
     )
 
 
+def pair_similarity(pairs: DataFrame, means: DataFrame) -> DataFrame:
+    """``pairs`` with the cosine ``similarity`` of their two slices' mean vectors.
+
+    Dimensions are the groups with a mean in any present slice of the spec. The
+    similarity is null when either slice lacks one of them or either vector is
+    all zero.
+    """
+    vectors = slice_vectors(means)
+    x = vectors.select("spec_id", F.col("slice_start").alias("from_slice"), F.col("vector").alias("_x"))
+    y = vectors.select("spec_id", F.col("slice_start").alias("to_slice"), F.col("vector").alias("_y"))
+    joined = pairs.join(x, ["spec_id", "from_slice"], "left").join(y, ["spec_id", "to_slice"], "left")
+    return joined.select(*pairs.columns, cosine("_x", "_y").alias("similarity"))
+
+
 def all_key_pairs(means: DataFrame) -> DataFrame:
     """Every unordered pair of distinct present keys of a spec: ``spec_id, from_slice, to_slice``.
 

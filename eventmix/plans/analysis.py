@@ -8,6 +8,7 @@ and similarities only ever touch calendar-sized tables.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -249,14 +250,15 @@ SELECT block_idx, from_slice, to_slice, similarity FROM ({_cosine_sql(_BLOCKS_SQ
 """
 
 
-def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis: writes missing slice keys, the prevalence matrix and the report.
+def write_results(spark: SparkSession, results: Analysis, out: str | None = None) -> DataFrame:
+    """Write the three results of an analysis and return the similarities as read back.
 
-    The three outputs go to one new folder below the checkpoint root; the
-    report is returned as read back from its written table.
+    ``out`` receives the folders ``missing_slices``, ``prevalence_matrix`` and
+    ``similarity_report``; it must not hold them yet. Without ``out`` they go to
+    a new folder below the checkpoint root.
     """
-    a = compared_analysis(spark, data_dir)
-    out = scratch_path(spark, "similarity-report")
+    a = results.materialized(spark, scratch_path(spark, "slice-means"))
+    out = (out or scratch_path(spark, "similarity-report")).rstrip("/")
     write_table(spark, a.missing().drop("spec_id"), "missing", f"{out}/missing_slices")
     write_table(
         spark, to_matrix(a.means, _present_groups(a.means)).drop("spec_id"), "matrix",
@@ -265,6 +267,11 @@ def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, a.report().drop("spec_id"), "report", f"{out}/similarity_report")
 
 
+def similarity_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The analysis: writes missing slice keys, the prevalence matrix and the report to ``out``."""
+    return write_results(spark, default_analysis(spark, data_dir), out)
+
+
 SIMILARITY_REPORT_SQL = f"""
 SELECT 'adjacent' AS kind, pair_idx, from_slice, to_slice, similarity
 FROM ({_cosine_sql(_ADJACENT_SQL, "pair_idx")})
@@ -274,10 +281,53 @@ FROM ({_cosine_sql(_BLOCKS_SQL, "block_idx")})
 """
 
 
+def report_days_back(
+    spark: SparkSession, events: DataFrame, spec: cal.AnalysisSpec | None = None, out: str | None = None
+) -> DataFrame:
+    """The similarity report of a scheduled run, with slices given as days back from its anchor.
+
+    The anchor is the current UTC day unless ``spec`` says otherwise.
+    """
+    spec = spec or cal.AnalysisSpec.ending_today()
+    anchor = F.lit(spec.anchor)
+    return write_results(spark, analyse(spark, events, spec), out).select(
+        "kind",
+        "pair_idx",
+        F.datediff(anchor, "from_slice").alias("from_days_back"),
+        F.datediff(anchor, "to_slice").alias("to_days_back"),
+        "similarity",
+    )
+
+
+def similarity_of_choices(
+    spark: SparkSession, events: DataFrame, choices: DataFrame, spec: cal.AnalysisSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Year-on-year similarity for every row of ``choices`` over the countries in its ``groups``.
+
+    Adds ``from_slice, to_slice, similarity``, null where no slice has data. Events
+    are reduced once to the slice means of every country; rows that choose the
+    same countries share one comparison.
+    """
+    choices = write_table(spark, choices, "choices")
+    countries = replace(spec, groups=None)
+    means = analyse(spark, events, countries).means.drop("spec_id")
+    chosen = F.array_sort(F.array_distinct("groups"))
+    members = choices.select(chosen.alias("spec_id")).distinct().select("spec_id", F.explode("spec_id").alias("grp"))
+    means = write_table(spark, members.join(means, "grp"), "choice-means")
+    anchors = F.array(*(
+        F.struct(F.lit(b).alias("block_idx"), F.lit(spec.block_anchor(b)).alias("block_anchor")) for b in (0, 1)
+    ))
+    pairs = pairs_of_blocks(means, means.select("spec_id").distinct().select("spec_id", F.inline(anchors)))
+    scored = pair_similarity(pairs.where("block_idx = 1"), means).withColumnRenamed("spec_id", "_chosen")
+    return choices.join(scored, chosen == F.col("_chosen"), "left").select(
+        *(choices[c] for c in choices.columns), "from_slice", "to_slice", "similarity"
+    )
+
+
 def slice_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity between every pair of present slices (from_slice < to_slice)."""
     means = compared_analysis(spark, data_dir).means
-    return pair_similarity(all_key_pairs(means), means, []).select("from_slice", "to_slice", "similarity")
+    return pair_similarity(all_key_pairs(means), means).select("from_slice", "to_slice", "similarity")
 
 
 _ALL_PAIRS_SQL = f"""
@@ -446,7 +496,7 @@ FROM m QUALIFY rank <= 5
 def similar_slice_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slices grouped into sets linked by chains of near-identical country mixes."""
     means = compared_analysis(spark, data_dir).means
-    sims = pair_similarity(all_key_pairs(means), means, [])
+    sims = pair_similarity(all_key_pairs(means), means)
     edges = sims.where(F.col("similarity") >= NEAR_IDENTICAL).select(
         "spec_id", F.col("from_slice").alias("src"), F.col("to_slice").alias("dst")
     )

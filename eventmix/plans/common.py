@@ -15,8 +15,9 @@ DEFAULT_SPEC = AnalysisSpec()
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet (a new folder under the checkpoint root unless given) and read it back.
 
+    A folder that already exists is an error; nothing is replaced.
     Reading back returns a DataFrame whose lineage starts at the written files.
     """
     target = path or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return spark.read.parquet(target)

@@ -8,12 +8,12 @@ partial aggregates over the already reduced groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmix import params
 from eventmix.functions.dates import event_day
 from eventmix.operators.events import split_event_rows
+from eventmix.operators.profile import day_profile, whole_row_groups
 from eventmix.plans.common import write_table
 from eventmix.plans.sql_parts import EVENT_DAY_SQL, GROUPS_SQL
 from eventmix.session import scratch_path
@@ -25,15 +25,8 @@ QUANTILE_ACCURACY = 10_000
 # about 0.4%. The sketch counts small sets exactly (list and set modes) and
 # switches to HyperLogLog only once a day holds many ids.
 DISTINCT_SKETCH_LG_K = 16
-
-
-def _whole_row_groups(events: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each distinct whole row (nulls equal) with its number of copies ``n``.
-
-    A digest stands for the other columns, so long addresses are not shuffled.
-    """
-    whole = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
-    return events.groupBy(*columns, F.sha2(whole, 256).alias("row_digest")).agg(F.count(F.lit(1)).alias("n"))
+# A day's file arrives in segments of 15 minutes.
+SEGMENTS_PER_DAY = 96
 
 
 def event_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,20 +72,7 @@ WHERE day IS NOT NULL AND sql_day IS NOT NULL GROUP BY 1
 
 def file_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality profile per daily file: volume, distinct ids, exact repeats, bad dates, late and listed rows."""
-    events = news_events(spark, data_dir)
-    groups = _whole_row_groups(events, "file_day", "global_event_id", "date_added", "actor1_country_code")
-    day = event_day("date_added")
-    n = F.col("n")
-    return groups.groupBy("file_day").agg(
-        F.sum(n).cast("bigint").alias("rows"),
-        F.countDistinct("global_event_id").alias("distinct_ids"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.sum(F.when(day.isNull(), n).otherwise(0)).cast("bigint").alias("bad_dates"),
-        F.sum(F.when(day < F.col("file_day"), n).otherwise(0)).cast("bigint").alias("late_rows"),
-        F.sum(
-            F.when(F.col("actor1_country_code").isin(list(params.ANALYSIS_GROUPS)), n).otherwise(0)
-        ).cast("bigint").alias("listed_rows"),
-    )
+    return day_profile(whole_row_groups(news_events(spark, data_dir)))
 
 
 FILE_DAY_PROFILE_SQL = f"""
@@ -108,7 +88,7 @@ FROM news_events e JOIN d ON d.file_day = e.file_day GROUP BY 1
 
 def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids with more than one row: copies, distinct versions, first and last file day."""
-    groups = _whole_row_groups(news_events(spark, data_dir), "global_event_id", "file_day")
+    groups = whole_row_groups(news_events(spark, data_dir), ["global_event_id", "file_day"])
     return (
         groups.groupBy("global_event_id")
         .agg(
@@ -152,6 +132,120 @@ QUALIFY row_number() OVER (PARTITION BY global_event_id
 """
 
 
+def _trimmed(column: str) -> Column:
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
+def clean_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each event once, in its current version and with mended country and event codes.
+
+    Country codes lose padding and lower case, event codes padding and a missing
+    leading zero, wherever that gives a listed code. Rows without an event day
+    are written to ``quarantine`` beside the table ``events`` below ``out`` (a new
+    folder under the checkpoint root unless given).
+    """
+    valid, bad = split_event_rows(news_events(spark, data_dir))
+    countries = read_table(spark, data_dir, "countries").select("country_code")
+    codes = read_table(spark, data_dir, "code_book").select(F.col("event_code").alias("code"))
+    spellings = (
+        codes.select("code", F.col("code").alias("spelling"))
+        .unionByName(codes.where("code like '0%'").select("code", F.expr("substring(code, 2)").alias("spelling")))
+        .groupBy("spelling")
+        .agg(F.max_by("code", F.col("code") == F.col("spelling")).alias("code"))
+    )
+    version = F.struct(
+        "file_day",
+        "date_added",
+        "num_mentions",
+        F.coalesce("code", "event_code").alias("event_code"),
+        F.coalesce("country_code", "actor1_country_code").alias("actor1_country_code"),
+    )
+    current = (
+        valid.join(countries, F.upper(_trimmed("actor1_country_code")) == F.col("country_code"), "left")
+        .join(spellings, _trimmed("event_code") == F.col("spelling"), "left")
+        .groupBy("global_event_id")
+        .agg(F.max(version).alias("v"))
+    )
+    out = (out or scratch_path(spark, "clean-events")).rstrip("/")
+    write_table(spark, bad, "quarantine", f"{out}/quarantine")
+    table = current.select(
+        "global_event_id", "v.file_day", event_day("v.date_added").alias("event_day"),
+        "v.event_code", "v.actor1_country_code",
+    )
+    return write_table(spark, table, "events", f"{out}/events")
+
+
+CLEAN_EVENTS_SQL = f"""
+WITH e AS (SELECT *, {EVENT_DAY_SQL} AS event_day, regexp_replace(event_code, '^\\s+|\\s+$', '', 'g') AS code,
+                  upper(regexp_replace(actor1_country_code, '^\\s+|\\s+$', '', 'g')) AS country FROM news_events),
+m AS (SELECT e.global_event_id, e.file_day, e.event_day, e.date_added, e.num_mentions,
+             COALESCE(b.event_code, z.event_code, e.event_code) AS event_code,
+             COALESCE(c.country_code, e.actor1_country_code) AS actor1_country_code
+      FROM e LEFT JOIN countries c ON c.country_code = e.country
+             LEFT JOIN code_book b ON b.event_code = e.code LEFT JOIN code_book z ON z.event_code = '0' || e.code
+      WHERE e.event_day IS NOT NULL)
+SELECT global_event_id, file_day, event_day, event_code, actor1_country_code FROM m
+QUALIFY row_number() OVER (PARTITION BY global_event_id
+                           ORDER BY file_day DESC, date_added DESC, num_mentions DESC,
+                                    m.event_code DESC NULLS LAST, m.actor1_country_code DESC NULLS LAST) = 1
+"""
+
+
+def missing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of 15-minute segments that daily event files lack, from the first to the last file day.
+
+    A segment is present when a row of the file was added on that day within its
+    quarter hour; a day without any gives one run from 00:00 to 23:45.
+    """
+    events = news_events(spark, data_dir)
+    added = F.col("date_added")
+    on_time = (
+        (F.length(added) == 14)
+        & added.rlike("^[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$")
+        & (event_day(added) == F.col("file_day"))
+    )
+    hour, minute = (F.substring(added, i, 2).cast("int") for i in (9, 11))
+    present = events.where(on_time).select("file_day", (hour * 4 + F.floor(minute / 15)).cast("int").alias("segment"))
+    days = events.agg(F.min("file_day").alias("low"), F.max("file_day").alias("high")).select(
+        F.explode(F.sequence("low", "high")).alias("file_day")
+    )
+    # Segments just outside the day close its first and last run.
+    edges = days.select("file_day", F.explode(F.array(F.lit(-1), F.lit(SEGMENTS_PER_DAY))).alias("segment"))
+    following = F.lead("segment").over(Window.partitionBy("file_day").orderBy("segment"))
+    runs = (
+        present.distinct()
+        .unionByName(edges)
+        .select("file_day", (F.col("segment") + 1).alias("first"), (following - 1).alias("last"))
+        .where("first <= last")
+    )
+    return runs.select(
+        "file_day",
+        _segment_time("first").alias("gap_start"),
+        _segment_time("last").alias("gap_end"),
+        (F.col("last") - F.col("first") + 1).alias("segments"),
+    )
+
+
+def _segment_time(segment: str) -> Column:
+    """The start of a segment as ``HH:mm``."""
+    return F.format_string("%02d:%02d", F.floor(F.col(segment) / 4), F.col(segment) % 4 * 15)
+
+
+MISSING_SEGMENTS_SQL = f"""
+WITH d AS (SELECT CAST(unnest(generate_series(MIN(file_day), MAX(file_day), INTERVAL 1 DAY)) AS DATE) AS file_day
+           FROM news_events),
+p AS (SELECT DISTINCT file_day, date_trunc('hour', t) + INTERVAL 15 MINUTE * CAST(floor(minute(t) / 15) AS INTEGER) AS s
+      FROM (SELECT file_day, try_strptime(date_added, '%Y%m%d%H%M%S') AS t FROM news_events
+            WHERE regexp_matches(date_added, '^[0-9]{{14}}$')) WHERE CAST(t AS DATE) = file_day),
+a AS (SELECT d.file_day, k, d.file_day + INTERVAL 15 MINUTE * CAST(k AS INTEGER) AS s FROM d, range(96) r(k)),
+g AS (SELECT a.*, k - row_number() OVER (PARTITION BY a.file_day ORDER BY k) AS run
+      FROM a ANTI JOIN p ON p.file_day = a.file_day AND p.s = a.s)
+SELECT file_day, strftime(MIN(s), '%H:%M') AS gap_start, strftime(MAX(s), '%H:%M') AS gap_end,
+       CAST(COUNT(*) AS INTEGER) AS segments
+FROM g GROUP BY file_day, run
+"""
+
+
 def unknown_event_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event code values (compared exactly, null included) that the code book does not list."""
     counts = news_events(spark, data_dir).groupBy("event_code").agg(F.count(F.lit(1)).alias("rows"))
@@ -176,7 +270,7 @@ def group_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listed = read_table(spark, data_dir, "countries").select("country_code")
     inexact = counts.join(listed, counts.raw_code == listed.country_code, "left_anti")
-    folded = F.upper(F.regexp_replace("raw_code", r"^\s+|\s+$", ""))
+    folded = F.upper(_trimmed("raw_code"))
     return inexact.join(listed, folded == listed.country_code).select("raw_code", "country_code", "rows")
 
 

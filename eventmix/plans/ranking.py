@@ -18,8 +18,12 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ranking_pages")
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sections(R.table_rows(R.parse_pages(_pages(spark, data_dir))))
+def _entries(spark: SparkSession, data_dir: str, fetches: DataFrame | None = None) -> DataFrame:
+    """Entries of all pages, or of the given fetches (``page_id``) only."""
+    pages = _pages(spark, data_dir)
+    if fetches is not None:
+        pages = pages.join(fetches, "page_id", "left_semi")
+    return R.sections(R.table_rows(R.parse_pages(pages)))
 
 
 def ranking_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,25 +65,19 @@ def ranking_top_first_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_ranking_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries of the latest fetch with HTML of each address (even if it has no table)."""
-    pages = _pages(spark, data_dir)
-    latest = R.latest_fetches(pages, 1)
-    return (
-        _entries(spark, data_dir)
-        .join(latest, "page_id")
-        .select("url", *R.SECTION_COLUMNS)
-    )
+    latest = R.latest_fetches(_pages(spark, data_dir), 1)
+    return _entries(spark, data_dir, latest).join(latest, "page_id").select("url", *R.SECTION_COLUMNS)
 
 
 def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score changes between the two latest fetches with HTML of each address."""
     pages = _pages(spark, data_dir)
-    entries = _entries(spark, data_dir).select("page_id", "section_idx", "position", "name", "score")
     latest = R.latest_fetches(pages, 1)
     previous = R.latest_fetches(pages, 2)
-    now = entries.join(latest, "page_id").select(
+    now = _entries(spark, data_dir, latest).join(latest, "page_id").select(
         "url", "section_idx", "position", "name", F.col("score").alias("latest_score")
     )
-    before = entries.join(previous, "page_id").select(
+    before = _entries(spark, data_dir, previous).join(previous, "page_id").select(
         "url", "section_idx", "position", F.col("score").alias("prev_score")
     )
     return now.join(before, ["url", "section_idx", "position"]).select(

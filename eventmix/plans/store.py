@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmix.functions.dates import day_file_name
+from eventmix.operators.analysis import analyse
+from eventmix.operators.calendar import AnalysisSpec
+from eventmix.plans.analysis import write_results
 from eventmix.plans.common import DEFAULT_SPEC
 from eventmix.session import scratch_path
 from eventmix.sources import day_store
@@ -127,3 +130,25 @@ SELECT p.file_day, CAST(COUNT(e.file_day) AS BIGINT) AS rows_written
 FROM ({PENDING_DAYS_SQL}) p LEFT JOIN news_events e ON e.file_day = p.file_day
 GROUP BY 1
 """
+
+
+def report_on_store(
+    spark: SparkSession,
+    *,
+    source: DataFrame,
+    listing: DataFrame,
+    store_path: str,
+    listing_path: str,
+    out: str,
+    spec: AnalysisSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Complete the day store from ``source``, analyse the stored files and write the results to ``out``.
+
+    Only the calendar's day folders are read. A second run finds no pending day,
+    so it leaves the store as it is; it needs an ``out`` folder of its own.
+    """
+    ingest_pending(
+        spark, source=source, listing=listing, spec=spec, store_path=store_path, listing_path=listing_path
+    )
+    columns = ["global_event_id", "date_added", "actor1_country_code", "event_code", "file_day"]
+    return write_results(spark, analyse(spark, day_store.read_days(spark, store_path, columns), spec), out)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmix.functions.dates import event_day
 from eventmix.operators import calendar as cal
 from eventmix.operators.events import flag_events
+from eventmix.operators.profile import day_profile, whole_row_groups
 from eventmix.operators.rates import count_hits, with_prevalence
 from eventmix.operators.slices import slice_means
 from eventmix.sources.day_store import READ_OPTIONS, text_schema
@@ -73,13 +74,20 @@ def ingest_files(
     return writer.start(store_path)
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _add_changes(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the latest batch that changed it."""
+    rows = spark.read.parquet(path)
+    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row")).select(*keys, "_row.*")
+
+
 def daily_prevalence_updates(
     events: DataFrame,
     results_path: str,
@@ -92,14 +100,15 @@ def daily_prevalence_updates(
     """Keep daily prevalence per (day, group) current while rows stream in.
 
     No watermark: a row for an old day still updates that day. The state holds
-    one count pair per (day, group), and each batch rewrites the results table
-    from it, so a replayed batch gives the same table.
+    one count pair per (day, group). Each batch adds the rows it changed in a
+    folder named by its batch id, replaced on replay; read them with
+    ``current_rows(spark, results_path, ["day", "grp"])``.
     """
     counts = with_prevalence(count_hits(flag_events(events, codes, groups), ["day", "grp"]))
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite(results_path))
+        .foreachBatch(_add_changes(results_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -200,3 +209,35 @@ def drop_repeated_rows(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def file_day_profile_updates(
+    events: DataFrame, rows_path: str, results_path: str, checkpoint: str, *, available_now: bool = True
+) -> StreamingQuery:
+    """Keep the quality profile of each daily file current, however its rows are cut into batches.
+
+    Each batch stores a digest of its distinct rows under its batch id, replaced
+    on replay, and rewrites the profiles (one folder per ``file_day``) of the days it touches from all
+    digests of those days. Other days are neither read nor written.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        groups = whole_row_groups(batch)
+        schema = T.StructType([*groups.schema, T.StructField("batch_id", T.LongType())])
+        stored = f"{rows_path}/batch_id={batch_id}"
+        groups.write.mode("overwrite").partitionBy("file_day").parquet(stored)
+        spark = batch.sparkSession
+        days = [r[0] for r in batch.select("file_day").distinct().collect()]
+        seen = spark.read.schema(schema).parquet(rows_path).where(
+            F.col("file_day").isin(days) & (F.col("batch_id") <= batch_id)
+        )
+        keys = [c for c in groups.columns if c != "n"]
+        profile = day_profile(seen.groupBy(*keys).agg(F.sum("n").alias("n")))
+        profile.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_day").parquet(
+            results_path
+        )
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -47,7 +47,7 @@ def test_cosine_rules(spark):
         [(0, 1, a, b), (0, 2, a, c), (0, 3, z, a), (0, 4, a, a)],
         "spec_id long, pair_idx int, from_slice date, to_slice date",
     )
-    got = {r.pair_idx: r.similarity for r in pair_similarity(pairs, means, ["pair_idx"]).collect()}
+    got = {r.pair_idx: r.similarity for r in pair_similarity(pairs, means).collect()}
     assert got[1] == pytest.approx(1.0)
     assert got[2] is None
     assert got[3] is None

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from eventmix.plans import analysis, daily, quality, ranking, specs, store
+from eventmix.plans import analysis, daily, quality, ranking, specs, store, trends
 
 JOBS = {
     "event_flags": (daily.event_flags, daily.EVENT_FLAGS_SQL),
@@ -64,6 +64,12 @@ JOBS = {
     "latest_ranking_per_url": (ranking.latest_ranking_per_url, ranking.LATEST_RANKING_PER_URL_SQL),
     "ranking_changes": (ranking.ranking_changes, ranking.RANKING_CHANGES_SQL),
     "ranking_page_quarantine": (ranking.ranking_page_quarantine, ranking.RANKING_PAGE_QUARANTINE_SQL),
+    "clean_events": (quality.clean_events, quality.CLEAN_EVENTS_SQL),
+    "missing_segments": (quality.missing_segments, quality.MISSING_SEGMENTS_SQL),
+    "slice_means_by_region": (trends.slice_means_by_region, trends.SLICE_MEANS_BY_REGION_SQL),
+    "block_prevalence_change": (trends.block_prevalence_change, trends.BLOCK_PREVALENCE_CHANGE_SQL),
+    "prevalence_break": (trends.prevalence_break, trends.PREVALENCE_BREAK_SQL),
+    "country_pair_meetings": (trends.country_pair_meetings, trends.COUNTRY_PAIR_MEETINGS_SQL),
 }
 
 

@@ -50,7 +50,7 @@ def test_daily_prevalence_survives_restart(spark, landing):
     q.awaitTermination()
     q = S.daily_prevalence_updates(_stream(spark, landing), *args, codes=["036"], groups=["NZL", "AUS"])
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(args[0]).collect())
+    got = sorted(tuple(r) for r in S.current_rows(spark, args[0], ["day", "grp"]).collect())
     batch = with_prevalence(count_hits(flag_events(_all_rows(spark), ["036"], ["NZL", "AUS"]), ["day", "grp"]))
     assert got == sorted(tuple(r) for r in batch.collect())
 
@@ -79,3 +79,16 @@ def test_repeats_are_known_when_a_file_lands_days_late(spark):
         spark.createDataFrame([row, row], _all_rows(spark).schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
         start().awaitTermination()
     assert sorted(r.global_event_id for r in spark.read.parquet(f"{root}/sink").collect()) == [1, 5, 10, 11]
+
+
+def test_profile_does_not_depend_on_how_days_are_cut(spark):
+    root = scratch_path(spark, "profile-stream")
+    args = (f"{root}/rows", f"{root}/profile", f"{root}/ckpt")
+    rows = [(r[0], d, *r[1:]) for d, rs in DAYS.items() for r in rs]
+    for piece in (rows[::2], rows[1::2], rows[:2]):
+        spark.createDataFrame(piece, SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        S.file_day_profile_updates(S.event_stream(spark, f"{root}/in", _all_rows(spark).schema), *args).awaitTermination()
+    columns = ["file_day", "rows", "distinct_ids", "repeated_rows", "bad_dates", "late_rows", "listed_rows"]
+    assert sorted(tuple(r) for r in spark.read.parquet(args[1]).select(columns).collect()) == [
+        (D(2020, 1, 1), 5, 2, 3, 0, 1, 5), (D(2020, 1, 2), 2, 2, 0, 1, 0, 2), (D(2020, 1, 3), 3, 2, 1, 0, 2, 2),
+    ]
