@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Sequence
+import struct
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from eventmix.llm.common import REMEMBERED_WORDS, documents, map_columns, tokenizer_file
+from eventmix.llm.common import REMEMBERED_WORDS, documents, tokenizer_file
 from eventmix.llm.pair_merging import merge_pairs
 
 # How texts are split before merging: contractions, then words, numbers and
@@ -62,18 +65,21 @@ class PerfectHash:
 
 
 class ByteEncoder:
-    """Turns texts into token ids by a table of byte sequences and their ranks."""
+    """Turns texts into token ids by a table of byte sequences and their ranks.
+
+    Ids are handled as packed 32-bit numbers, so a text's ids are one string of bytes.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.places = PerfectHash(list(ranks))
-        self.table: list[tuple[bytes, tuple[int, ...]]] = [(b"", ())] * len(ranks)
+        self.table: list[tuple[bytes, bytes]] = [(b"", b"")] * len(ranks)
         for token, rank in ranks.items():
-            self.table[self.places.place(token)] = (token, (rank,))
-        self.known: dict[str, tuple[int, ...]] = {}
+            self.table[self.places.place(token)] = (token, struct.pack("<i", rank))
+        self.known: dict[str, bytes] = {}
 
-    def pre_token(self, word: str) -> tuple[int, ...]:
+    def pre_token(self, word: str) -> bytes:
         """Ids of one pre-token: a single lookup if it is a token itself, else by merging its bytes."""
         data = word.encode()
         token, ids = self.table[self.places.place(data)]
@@ -81,13 +87,14 @@ class ByteEncoder:
             return ids
         symbols: list[bytes | None] = [data[i : i + 1] for i in range(len(data))]
         merge_pairs(symbols, self.ranks)
-        return tuple(self.ranks[s] for s in symbols if s is not None)
+        ids = [self.ranks[s] for s in symbols if s is not None]
+        return struct.pack(f"<{len(ids)}i", *ids)
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> bytes:
         words, known = self.split(text or ""), self.known
         for word in set(words).difference(known):
             known[word] = self.pre_token(word)
-        ids = list(chain.from_iterable(map(known.__getitem__, words)))
+        ids = b"".join(map(known.__getitem__, words))
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         return ids
@@ -112,26 +119,46 @@ def encode_texts(df: DataFrame, rank_file: bytes, *, id_col: str = "doc_id", tex
     empty list. Every input row gives one output row; other columns are ignored.
     """
 
-    def work():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_encoder(rank_file)
-        return lambda c: {"id": c["id"], "ids": [encoder.encode(t) for t in c["text"]]}
+        for batch in batches:
+            coded = [encoder.encode(text.as_py()) for text in batch["text"]]
+            ends = np.cumsum([0, *map(len, coded)]) // 4
+            ids = np.frombuffer(b"".join(coded), dtype="<i4")
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch["id"], lists], ["id", "ids"])
 
     id_type = df.schema[id_col].dataType.simpleString()
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_columns(rows, work, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_col)
 
 
 def decode_ids(df: DataFrame, rank_file: bytes, *, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
-    """Add the bytes that each list of token ids stands for; a null list gives null."""
+    """Add the bytes that each list of token ids stands for; a null list gives null.
 
-    def work():
-        ranks = read_ranks(rank_file)
-        token = {rank: data for data, rank in ranks.items()}.__getitem__
-        decode = lambda ids: None if ids is None else b"".join(map(token, ids))
-        return lambda c: c | {to: [decode(ids) for ids in c[ids_col]]}
+    A list with a null or an id that no token has is an error.
+    """
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.drop(to).schema)
-    return map_columns(df.drop(to), work, f"{fields}, `{to}` binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = {rank: data for data, rank in read_ranks(rank_file).items()}
+        tokens = pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, joined(tokens, batch[ids_col])], [*batch.schema.names, to])
+
+    rest = df.drop(to)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
+    return rest.mapInArrow(run, f"{fields}, `{to}` binary")
+
+
+def joined(tokens: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    """For each list of ids, the tokens at these places as one string of bytes."""
+    found = tokens.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("token ids outside the vocabulary")
+    token_ends = np.concatenate([[0], np.cumsum(pc.binary_length(found), dtype=np.int64)])
+    list_ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0), dtype=np.int64)])
+    ends = pa.py_buffer(token_ends[list_ends].astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(ids), [ids.is_valid().buffers()[1], ends, found.buffers()[2]])
 
 
 def document_encodings(

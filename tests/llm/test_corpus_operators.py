@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmix.llm import archives, byte_encoding, packing, phrase_fingerprints, repeated_passages, simhash, token_counts, toxicity, url_lists
@@ -49,6 +50,16 @@ def test_encoding_equals_the_library_and_decodes(docs):
     assert sorted((r.ids, bytes(r.decoded)) for r in coded) == sorted((library.encode_ordinary(t), t.encode()) for t in texts)
 
 
+def test_decoding_joins_tokens_of_each_list():
+    tokens = pa.array([b"a", b"bc", None, b""], pa.binary())
+    ids = pa.array([[1, 0], None, [], [3, 1, 1]], pa.list_(pa.int32()))
+    assert byte_encoding.joined(tokens, ids).to_pylist() == [b"bca", None, b"", b"bcbc"]
+    assert byte_encoding.joined(tokens, ids[2:]).to_pylist() == [b"", b"bcbc"]
+    assert byte_encoding.joined(tokens, ids[:0]).to_pylist() == []
+    with pytest.raises(ValueError):
+        byte_encoding.joined(tokens, pa.array([[2]], pa.list_(pa.int32())))
+
+
 def test_perfect_hash_gives_every_key_its_own_place():
     keys = [str(i).encode() for i in range(5000)]
     places = byte_encoding.PerfectHash(keys)
