@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmix.operators.calendar import AnalysisSpec, calendar_days, slice_calendar, validate_specs
-from eventmix.operators.compare import connected_components, nearest_keys, pair_similarity
+from eventmix.operators.compare import adjacent_pairs, block_pairs, connected_components, nearest_keys, pair_similarity
 from eventmix.operators.maps import merge_count_maps, merge_list_maps
 
 D = dt.date
@@ -109,3 +109,35 @@ def test_components_match_brute_force(spark):
     e_df = spark.createDataFrame([(0, a, b) for a, b in edges], "spec_id long, src date, dst date")
     got = {r.node: r.component for r in connected_components(spark, n_df, e_df).collect()}
     assert got == expected
+
+
+# Slice means and similarities of a full analysis run over five countries, rounded to six digits.
+KNOWN_MEANS = """
+slice       CAN       AUS       USA       GBR       NZL
+2019-05-22  0.106198  0.123159  0.107534  0.145927  0.128565
+2019-05-27  0.131849  0.125520  0.108674  0.153085  0.136596
+2019-12-03  0.097824  0.114523  0.102934  0.142011  0.128406
+2020-05-01  0.098903  0.113858  0.093925  0.123747  0.131775
+2020-05-11  0.101007  0.097510  0.096249  0.116888  0.143971
+2020-05-16  0.116369  0.102339  0.098535  0.129321  0.157718
+2020-05-26  0.090098  0.123441  0.086844  0.120376  0.123624
+"""
+KNOWN_ADJACENT = {
+    (D(2019, 5, 22), D(2019, 5, 27)): 0.997573,
+    (D(2019, 5, 27), D(2019, 12, 3)): 0.996371,
+    (D(2020, 5, 1), D(2020, 5, 11)): 0.996318,
+    (D(2020, 5, 11), D(2020, 5, 16)): 0.999337,
+    (D(2020, 5, 16), D(2020, 5, 26)): 0.987257,
+}
+KNOWN_BLOCKS = {(D(2020, 5, 26), D(2020, 5, 26)): 1.0, (D(2020, 5, 26), D(2019, 5, 27)): 0.992508}
+
+
+def test_similarities_of_a_known_run(spark):
+    header, *lines = (line.split() for line in KNOWN_MEANS.strip().splitlines())
+    means = _means(spark, {D.fromisoformat(day): dict(zip(header[1:], map(float, values))) for day, *values in lines})
+    anchors = spark.createDataFrame(
+        [(0, 0, D(2020, 5, 30)), (0, 1, D(2019, 5, 31))], "spec_id long, block_idx int, block_anchor date"
+    )
+    for pairs, known in ((adjacent_pairs(means), KNOWN_ADJACENT), (block_pairs(means, anchors), KNOWN_BLOCKS)):
+        found = {(r.from_slice, r.to_slice): r.similarity for r in pair_similarity(pairs, means).collect()}
+        assert {pair: found[pair] for pair in known} == pytest.approx(known, abs=2e-6)
