@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmix.llm.common import text_version
-from eventmix.llm.word_columns import Words, text_groups
+from eventmix.llm.word_columns import Words, mixed, text_groups
 
 # A run is at least so many words long, and so many periods.
 LEAST_WORDS = 6
@@ -34,13 +34,6 @@ PORTION = 1 << 16
 WAIT = 6
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers over all values, so that their sums make good hashes."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
 class SquareCatcher:
     """Runs in words that are appended in portions of any size.
 
