@@ -4,8 +4,8 @@ Frequent phrases are mined from a sample first. One pass over all texts then
 counts the phrases that the sample proposes exactly, and with them their
 negative border: phrases that were not proposed although all their parts were.
 If one of those turns out to be frequent, the sample has missed it, and another
-pass counts the phrases that it makes possible, until no pass finds a new one.
-So the result is exact whatever the sample holds.
+pass counts the phrases that it makes possible. So the result is exact whatever
+the sample holds.
 
 Tasks know the frequent phrases by a bitmap of their hashes, whose size is
 bounded. A phrase that it lets through by mistake is counted in vain, and its
@@ -97,11 +97,14 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy()
 
 
-def phrase_counts(texts: pa.Array, langs: pa.Array, known: Bitmap, fresh: Bitmap | None) -> Iterator[pa.RecordBatch]:
+def phrase_counts(
+    texts: pa.Array, langs: pa.Array, known: Bitmap, fresh: Bitmap | None, ahead: bool
+) -> Iterator[pa.RecordBatch]:
     """Count the phrases in some texts whose beginning and end, each a word shorter, are both known.
 
-    With ``fresh``, one of the two must also be in it. Without, all words count
-    too, and a phrase of size 0 stands for the number of words.
+    With ``fresh``, one of the two must also be in it, or with ``ahead`` hold a
+    phrase that is. Without, all words count too, and a phrase of size 0 stands
+    for the number of words.
     """
     words, piece = split_pieces(texts)
     if not len(words.ids):
@@ -126,29 +129,32 @@ def phrase_counts(texts: pa.Array, langs: pa.Array, known: Bitmap, fresh: Bitmap
         yield counts(1, lang, text, code, np.bincount(word, minlength=len(text)))
     phrase, first_codes, number, place = text, code, word, np.arange(len(word))
     at = np.empty(len(word) + 1, np.int64)  # the known phrase that starts at each word
+    new = np.zeros(len(text), bool)
     for size in range(2, LONGEST + 1):
         at.fill(-1)
-        at[place] = np.where(known.holds(code)[number], number, -1)
+        at[place] = np.where((known.holds(code) | new & ahead)[number], number, -1)
         place = place[(at[place] >= 0) & (at[place + 1] >= 0)]
         place = place[piece[place] == piece[place + size - 1]]
         if not len(place):
             return
         number, distinct = numbered(at[place] * len(text) + word[place + size - 1])
         start, last = distinct // len(text), distinct % len(text)
-        new = np.ones(len(distinct), bool)
-        if fresh is not None:
+        if fresh is None:
+            new = np.ones(len(distinct), bool)
+        else:
             end = np.empty(len(distinct), np.int64)
             end[number] = at[place + 1]
-            new = fresh.holds(code[start]) | fresh.holds(code[end])
+            new = fresh.holds(code) | new & ahead
+            new = new[start] | new[end]
         phrase = pc.binary_join_element_wise(phrase.take(pa.array(start)), text.take(pa.array(last)), " ")
         code = mixed(code[start] * np.uint64(3) + first_codes[last])
         lang = lang[start]
         yield counts(size, lang[new], phrase.filter(pa.array(new)), code[new], np.bincount(number, minlength=len(distinct))[new])
 
 
-def count_phrases(texts: DataFrame, known: Bitmap, fresh: Bitmap | None = None) -> DataFrame:
+def count_phrases(texts: DataFrame, known: Bitmap, fresh: Bitmap | None = None, ahead: bool = False) -> DataFrame:
     """``phrase_counts`` over all of ``texts`` (``text, lang``): ``lang, size, phrase, code, n``."""
-    bitmaps = texts.sparkSession.sparkContext.broadcast((known, fresh))
+    bitmaps = texts.sparkSession.sparkContext.broadcast((known, fresh, ahead))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,17 +169,22 @@ def count_phrases(texts: DataFrame, known: Bitmap, fresh: Bitmap | None = None)
 def grow(texts: DataFrame, least: int, proposed: DataFrame | None = None) -> DataFrame:
     """All phrases that occur at least ``least`` times, with exact counts: ``lang, size, phrase, code, n``.
 
+    Every pass counts what the phrases new to the last one make possible.
     ``proposed`` phrases save passes over the texts if they include most of
-    these. Every pass counts what the phrases new to the last one make possible.
+    these: few are new then, so that the second pass can count all phrases that
+    hold one of them, and no third is needed.
     """
     nothing = Bitmap(12, np.zeros(64, np.uint64))
     frequent = (F.col("n") >= least) | (F.col("size") == 0)
     found = stored(count_phrases(texts, Bitmap.of(proposed) if proposed else nothing).where(frequent), "phrases")
     fresh = found.join(proposed, ["lang", "phrase"], "left_anti") if proposed else found
+    ahead = proposed is not None
     while not (fresh := fresh.where((F.col("size") > 0) & (F.col("size") < LONGEST))).isEmpty():
-        more = count_phrases(texts, Bitmap.of(found), Bitmap.of(fresh)).where(frequent)
+        more = count_phrases(texts, Bitmap.of(found), Bitmap.of(fresh), ahead).where(frequent)
         fresh = stored(more.join(found, ["lang", "phrase"], "left_anti"), "phrases")
         found = found.unionByName(fresh)
+        if ahead:
+            break
     return found
 
 
