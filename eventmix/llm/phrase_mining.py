@@ -30,6 +30,7 @@ from eventmix.llm.word_columns import Words, mixed, text_groups
 LONGEST = 5
 LEAST_COUNT = 100
 SAMPLE_SHARE = 0.1
+TEXT_BYTES = 4 << 20  # text whose phrases a task counts at a time
 MOST_BITS = 27  # a bitmap has at most 2 ** 27 bits, 16 MB
 PARTS = 64  # parts of a language that are ranked apart before the best are ranked together
 
@@ -158,7 +159,7 @@ def count_phrases(texts: DataFrame, known: Bitmap, fresh: Bitmap | None = None,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in text_groups(batch["text"]):
+            for start, stop in text_groups(batch["text"], TEXT_BYTES):
                 part = batch.slice(start, stop - start)
                 yield from phrase_counts(part["text"], part["lang"], *bitmaps.value)
 

@@ -20,13 +20,13 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_groups(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``TEXT_BYTES`` of text each."""
+def text_groups(texts: pa.Array, size: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + TEXT_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield start, stop
         start = stop
 
