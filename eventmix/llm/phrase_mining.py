@@ -9,12 +9,12 @@ the sample holds.
 
 Tasks know the frequent phrases by a bitmap of their hashes, whose size is
 bounded. A phrase that it lets through by mistake is counted in vain, and its
-count is as exact as any other.
+count is as exact as any other: phrases are told apart by their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import ceil, sqrt
 
 import numpy as np
@@ -35,7 +35,8 @@ MOST_BITS = 27  # a bitmap has at most 2 ** 27 bits, 16 MB
 PARTS = 64  # parts of a language that are ranked apart before the best are ranked together
 
 NO_LANGUAGE = "und"
-COUNTS = "lang string, size int, phrase string, code long, n long"
+COUNTS = {"lang": "string", "size": "int", "phrase": "string", "code": "long", "n": "long"}
+PHRASE = ("lang", "size", "phrase", "code")
 
 
 def _letters() -> np.ndarray:
@@ -99,13 +100,13 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def phrase_counts(
-    texts: pa.Array, langs: pa.Array, known: Bitmap, fresh: Bitmap | None, ahead: bool
+    texts: pa.Array, langs: pa.Array, known: Bitmap, fresh: Bitmap | None = None, ahead: bool = False, wanted: Bitmap | None = None
 ) -> Iterator[pa.RecordBatch]:
     """Count the phrases in some texts whose beginning and end, each a word shorter, are both known.
 
     With ``fresh``, one of the two must also be in it, or with ``ahead`` hold a
     phrase that is. Without, all words count too, and a phrase of size 0 stands
-    for the number of words.
+    for the number of words. Of ``wanted``, only phrases in it are returned.
     """
     words, piece = split_pieces(texts)
     if not len(words.ids):
@@ -115,8 +116,10 @@ def phrase_counts(
     seeds = np.array([xxh3_64_intdigest(x) for x in names.to_pylist()], np.uint64)
     spoken = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(words.bounds))
 
-    def counts(size: int, lang: np.ndarray, phrase: pa.Array, code: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [names.take(pa.array(lang)), pa.array(np.full(len(lang), size, np.int32)), phrase, pa.array(code.view(np.int64)), pa.array(n)]
+    def counts(size: int, lang: np.ndarray, phrase: pa.Array, code: np.ndarray, n: np.ndarray, new: np.ndarray | bool = True) -> pa.RecordBatch:
+        some = np.flatnonzero(new & (wanted.holds(code) if wanted and size else np.ones(len(code), bool)))
+        sizes = np.full(len(some), size, np.int32)
+        columns = [names.take(pa.array(lang[some])), pa.array(sizes), phrase.take(pa.array(some)), pa.array(code[some].view(np.int64)), pa.array(n[some])]
         return pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "code", "n"])
 
     # Words are numbered per language, and so are the phrases built from them.
@@ -150,21 +153,23 @@ def phrase_counts(
         phrase = pc.binary_join_element_wise(phrase.take(pa.array(start)), text.take(pa.array(last)), " ")
         code = mixed(code[start] * np.uint64(3) + first_codes[last])
         lang = lang[start]
-        yield counts(size, lang[new], phrase.filter(pa.array(new)), code[new], np.bincount(number, minlength=len(distinct))[new])
+        yield counts(size, lang, phrase, code, np.bincount(number, minlength=len(distinct)), new)
 
 
-def count_phrases(texts: DataFrame, known: Bitmap, fresh: Bitmap | None = None, ahead: bool = False) -> DataFrame:
-    """``phrase_counts`` over all of ``texts`` (``text, lang``): ``lang, size, phrase, code, n``."""
-    bitmaps = texts.sparkSession.sparkContext.broadcast((known, fresh, ahead))
+def count_phrases(texts: DataFrame, known: Bitmap, *, keys: Sequence[str] = PHRASE, **filters) -> DataFrame:
+    """``phrase_counts`` over all of ``texts`` (``text, lang``): the ``keys`` and ``n``."""
+    given = texts.sparkSession.sparkContext.broadcast({"known": known, **filters})
+    schema = ", ".join(f"{name} {kind}" for name, kind in COUNTS.items() if name in (*keys, "n"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_groups(batch["text"], TEXT_BYTES):
                 part = batch.slice(start, stop - start)
-                yield from phrase_counts(part["text"], part["lang"], *bitmaps.value)
+                for counts in phrase_counts(part["text"], part["lang"], **given.value):
+                    yield counts.select([name for name in COUNTS if name in (*keys, "n")])
+            pa.default_memory_pool().release_unused()
 
-    counts = texts.mapInArrow(run, COUNTS)
-    return counts.groupBy("lang", "size", "phrase", "code").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def grow(texts: DataFrame, least: int, proposed: DataFrame | None = None) -> DataFrame:
@@ -175,13 +180,17 @@ def grow(texts: DataFrame, least: int, proposed: DataFrame | None = None) -> Dat
     these: few are new then, so that the second pass can count all phrases that
     hold one of them, and no third is needed.
     """
-    nothing = Bitmap(12, np.zeros(64, np.uint64))
     frequent = (F.col("n") >= least) | (F.col("size") == 0)
-    found = stored(count_phrases(texts, Bitmap.of(proposed) if proposed else nothing).where(frequent), "phrases")
+    known, wanted = Bitmap(12, np.zeros(64, np.uint64)), None
+    if proposed:
+        # Most of the border is rare. Counted by hash first, it need not be shuffled as text.
+        known = Bitmap.of(proposed)
+        wanted = Bitmap.of(stored(count_phrases(texts, known, keys=["code"]).where(F.col("n") >= least), "phrase-codes"))
+    found = stored(count_phrases(texts, known, wanted=wanted).where(frequent), "phrases")
     fresh = found.join(proposed, ["lang", "phrase"], "left_anti") if proposed else found
     ahead = proposed is not None
     while not (fresh := fresh.where((F.col("size") > 0) & (F.col("size") < LONGEST))).isEmpty():
-        more = count_phrases(texts, Bitmap.of(found), Bitmap.of(fresh), ahead).where(frequent)
+        more = count_phrases(texts, Bitmap.of(found), fresh=Bitmap.of(fresh), ahead=ahead).where(frequent)
         fresh = stored(more.join(found, ["lang", "phrase"], "left_anti"), "phrases")
         found = found.unionByName(fresh)
         if ahead:
