@@ -179,7 +179,8 @@ def score_toxicity(
     of their ids; a third of the sample is set aside to calibrate. ``score`` lies
     between 0 and 1, ``predicted`` is 1 from ``threshold`` on. Null texts are
     scored as empty ones, null labels ignored. Without both kinds of labels
-    there is nothing to learn, and every score is 0.
+    there is nothing to learn, and every score is 0. If either part of a small
+    sample lacks one kind, all of it serves both purposes.
     """
     rows = docs.select(F.col("doc_id").alias("id"), text_version(F.col("text")).alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     sample = F.broadcast(  # at most sample_rows rows of two numbers
@@ -190,7 +191,7 @@ def score_toxicity(
         .orderBy(F.xxhash64("id"), "id")
         .limit(sample_rows)
     )
-    labelled = rows.join(sample, "id").select("text", "toxic")
+    labelled = stored(rows.join(sample, "id").select("text", "toxic"), "toxicity-texts")
     kinds = {row.toxic for row in labelled.select("toxic").distinct().collect()}
     if len(kinds) < 2:
         return rows.select(F.col("id").alias("doc_id"), "version", held_out(F.col("id")).alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
@@ -198,9 +199,11 @@ def score_toxicity(
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     known = stored(assembler.transform(features.join(sample, "id")).select("id", "features", F.col("toxic").cast("double").alias("label")), "toxicity-sample")
     aside = F.pmod(F.xxhash64(F.lit("calibration"), "id"), F.lit(3)) == 0
-    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=1).fit(known.where(~aside))
+    split = known.select(aside.alias("aside"), "label").distinct().count() == 4
+    learning, calibrating = (known.where(~aside), known.where(aside)) if split else (known, known)
+    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=1).fit(learning)
     raw = lambda df: model.transform(df).withColumn("raw", vector_to_array("probability")[1])
-    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(known.where(aside)).select("raw", "label"))
+    calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(calibrating).select("raw", "label"))
     scored = calibration.transform(raw(assembler.transform(features)).select("id", "version", "raw"))
     return scored.select(
         F.col("id").alias("doc_id"),
