@@ -6,7 +6,7 @@ documents it keeps, with their columns; the last one returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmix.llm.common import corpus_table, documents, share_package, stored, text_version, tokenizer_file
@@ -26,13 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Documents without an id cannot be told apart by name and are kept.
+    Documents without an id cannot be told apart by name and are kept. Of rows
+    that repeat both id and text one stays; other texts under the same id stay.
     """
     share_package(spark)
     groups = near_duplicates(docs)
     extra = groups.where("doc_id > component_id").select("doc_id", "version").distinct()
     kept = without(docs, extra)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    # Hardly any row repeats id and text, so only these are shuffled.
+    named = groups.where("doc_id is not null").groupBy("doc_id", "version")
+    repeated = stored(named.agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id", "version"), "repeated-rows")
+    copies = kept.join(repeated, same_text(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, repeated).unionByName(copies)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,13 +49,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     changed = (
         remove_repeats(docs)
         .where("n_removed > 0")
-        .select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("kept_text").alias("_kept"))
-        .dropDuplicates(["_id", "_version"])
+        .select("doc_id", "version", "kept_text")
+        .dropDuplicates(["doc_id", "version"])
     )
-    same = (docs["doc_id"] == F.col("_id")) & (text_version(docs["text"]) == F.col("_version"))
-    text = F.coalesce("_kept", docs["text"])
-    columns = {"text": text, "n_chars": F.when(F.col("_kept").isNull(), docs["n_chars"]).otherwise(F.length("_kept").cast("long"))}
-    joined = docs.join(changed, same, "left").where("_kept is null or _kept != ''")
+    left = changed["kept_text"]
+    joined = docs.join(changed, same_text(docs, changed), "left").where(left.isNull() | (left != ""))
+    columns = {"text": F.coalesce(left, docs["text"])}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(left.isNull(), docs["n_chars"]).otherwise(F.length(left).cast("long"))
     return joined.select(*(columns[c].alias(c) if c in columns else docs[c] for c in docs.columns))
 
 
@@ -62,9 +68,12 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id and text are not among ``rejected`` (``doc_id, version``)."""
-    gone = rejected.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_version(docs["text"]) == F.col("_version"))
-    return docs.join(gone, same, "left_anti")
+    return docs.join(rejected, same_text(docs, rejected), "left_anti")
+
+
+def same_text(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether a document is the one that a row of an operator's result (``doc_id, version``) stands for."""
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (text_version(docs["text"]) == found["version"])
 
 
 STAGES = [
