@@ -9,7 +9,9 @@ commas and newlines inside values are quoted RFC 4180 style.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +86,23 @@ def write_days(
     )
     if days:
         found = {r[0] for r in df.where(F.col(DAY_COLUMN).isin(list(days))).select(DAY_COLUMN).distinct().collect()}
-        nothing = df.sparkSession.createDataFrame([], text_schema([c for c in df.columns if c != DAY_COLUMN], None))
-        for day in sorted(set(days) - found):
-            nothing.write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{path}/{DAY_COLUMN}={day}")
+        write_empty_days(df.sparkSession, sorted(set(days) - found), [c for c in df.columns if c != DAY_COLUMN], path)
+
+
+def write_empty_days(spark: SparkSession, days: Sequence[dt.date], columns: Sequence[str], path: str) -> None:
+    """Replace day folders by ones whose file holds only the header, all of them in one job."""
+    if not days:
+        return
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(columns)
+    lines = spark.createDataFrame([(day, header.getvalue()) for day in days], f"{DAY_COLUMN} date, value string")
+    (
+        lines.repartition(min(len(days), 32))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY_COLUMN)
+        .text(path)
+    )
 
 
 def append_days(df: DataFrame, path: str) -> None:

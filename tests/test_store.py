@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventmix.operators.calendar import AnalysisSpec
 from eventmix.session import scratch_path
 from eventmix.sources import day_store
-from eventmix.sources.event_files import MissingColumnsError, read_event_files
+from eventmix.sources.event_files import MissingColumnsError, read_event_files, uneven_rows
 from eventmix.sources.ingest import ingest_pending
 
 D = dt.date
@@ -107,3 +107,40 @@ def test_a_day_can_be_replaced_by_nothing(spark, tmp_path):
     day_store.write_days(rows.where("a = '0'"), path, days=[day])
     assert [tuple(r) for r in day_store.read_days(spark, path, ["b", "a"]).collect()] == [("x", "1")]
     assert list((tmp_path / "store" / "file_day=2020-01-02").glob("part-*"))
+
+
+def test_uneven_rows_stop_the_reader_or_are_set_aside(spark, tmp_path):
+    (tmp_path / "20200101.csv").write_text('a,b\n1,2\n4,5,6\n3\n"7\n8",9\n')
+    (tmp_path / "20200102.csv").write_text("b,row,a\n5,6,7\n5,6\n")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        read_event_files(spark, str(tmp_path), ["a"]).collect()
+    got = read_event_files(spark, str(tmp_path), ["a", "b"], reject_uneven=False).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [("1", "2"), ("7", "5"), ("7\n8", "9")]
+    aside = uneven_rows(spark, str(tmp_path)).collect()
+    assert sorted((r.file_day.day, r.row) for r in aside) == [(1, "3"), (1, "4,5,6"), (2, "5,6")]
+
+
+def test_empty_days_are_written_together(spark, tmp_path):
+    """Many days without rows take one job, and their files have the header that other files have."""
+    path, days = f"{tmp_path}/store", [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = spark.createDataFrame([("1", "x", days[0])], 'a string, "b,c" string, file_day date'.replace('"b,c"', "`b,c`"))
+    day_store.write_days(rows, path, days=days)
+    assert len(list((tmp_path / "store").glob("file_day=*"))) == 40
+    assert [tuple(r) for r in day_store.read_days(spark, path, ["a", "`b,c`"]).collect()] == [("1", "x")]
+
+
+def test_a_stopped_ingest_keeps_its_finished_days(spark, tmp_path):
+    days = [D(2020, 1, d) for d in (1, 2, 3, 4)]
+    source = spark.createDataFrame([(str(d), d) for d in days], "a string, file_day date")
+    fails = source.withColumn("a", F.when(F.col("file_day") == days[2], F.raise_error(F.lit("stopped"))).otherwise(F.col("a")))
+    listing = spark.createDataFrame([], "file_day date, file_name string, stored_at timestamp, origin string, status string, size_bytes long")
+    spec = AnalysisSpec(anchor=days[3], slice_days=4, slices_per_block=1, blocks=1)
+    kwargs = dict(listing=listing, spec=spec, store_path=f"{tmp_path}/store", listing_path=f"{tmp_path}/listing", days_at_a_time=1)
+    with pytest.raises(Exception, match="stopped"):
+        ingest_pending(spark, source=fails, **kwargs)
+    kept = {f: f.stat().st_mtime_ns for f in (tmp_path / "store").glob("file_day=2020-01-0[12]/part-*")}
+    assert len(kept) == 2
+    report = ingest_pending(spark, source=source, **kwargs).collect()
+    assert sorted(r.file_day for r in report) == days[2:]
+    assert {f: f.stat().st_mtime_ns for f in kept} == kept
+    assert day_store.read_days(spark, f"{tmp_path}/store", ["a"]).count() == 4
