@@ -28,7 +28,7 @@ BITS = 64
 SEED = 42
 # Fingerprints a cell is meant to hold, and variants a task lists at a time.
 CELL_ROWS = 8000
-VARIANTS = 1 << 22
+VARIANTS = 1 << 20
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
