@@ -23,7 +23,8 @@ def in_block(day: Column | str, spec: AnalysisSpec, block: int) -> Column:
     return c.between(F.date_sub(F.lit(last), spec.slices_per_block * spec.slice_days - 1), F.lit(last))
 
 
-def _denoised(value: Column) -> Column:
+def denoised(value: Column) -> Column:
+    """The value, or 0 if it is no more than rounding noise."""
     return F.when(F.abs(value) < ROUNDING, F.lit(0.0)).otherwise(value)
 
 
@@ -46,8 +47,8 @@ def block_change(daily: DataFrame, spec: AnalysisSpec) -> DataFrame:
         F.try_divide("_recent_var", "recent_days") + F.try_divide("_prior_var", "prior_days")
     )
     return (
-        stats.withColumn("change", _denoised(F.col("recent_mean") - F.col("prior_mean")))
-        .withColumn("std_error", _denoised(error))
+        stats.withColumn("change", denoised(F.col("recent_mean") - F.col("prior_mean")))
+        .withColumn("std_error", denoised(error))
         .withColumn("t_value", F.try_divide("change", "std_error"))
         .drop("_recent_var", "_prior_var")
     )

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from eventmix.plans import analysis, daily, quality, ranking, specs, store, trends
+from eventmix.plans import analysis, daily, mix, quality, ranking, revisions, specs, store, trends
 
 JOBS = {
     "event_flags": (daily.event_flags, daily.EVENT_FLAGS_SQL),
@@ -69,6 +69,9 @@ JOBS = {
     "slice_means_by_region": (trends.slice_means_by_region, trends.SLICE_MEANS_BY_REGION_SQL),
     "block_prevalence_change": (trends.block_prevalence_change, trends.BLOCK_PREVALENCE_CHANGE_SQL),
     "prevalence_break": (trends.prevalence_break, trends.PREVALENCE_BREAK_SQL),
+    "event_mix_change": (mix.event_mix_change, mix.EVENT_MIX_CHANGE_SQL),
+    "outlet_mix_effect": (mix.outlet_mix_effect, mix.OUTLET_MIX_EFFECT_SQL),
+    "similarity_as_first_reported": (revisions.similarity_as_first_reported, revisions.SIMILARITY_AS_FIRST_REPORTED_SQL),
     "country_pair_meetings": (trends.country_pair_meetings, trends.COUNTRY_PAIR_MEETINGS_SQL),
 }
 
