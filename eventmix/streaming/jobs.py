@@ -127,16 +127,19 @@ def slice_mean_updates(
     """Maintain the slice means of ``spec`` while daily files stream in.
 
     The streaming state is the daily counts of the calendar's file days; each
-    batch recomputes the (calendar-sized) slice means from it and rewrites the
-    results table.
+    batch recomputes the (calendar-sized) slice means from it and adds them in a
+    folder named by its batch id, replaced on replay; read them with
+    ``current_rows(spark, results_path, ["slice_start", "grp"])``.
     """
     rows = events.where(spec.day_predicate("file_day"))
     counts = count_hits(flag_events(rows, spec.codes, spec.groups), ["day", "grp"])
     cal_days = cal.spec_calendar_days(spark, spec)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    add = _add_changes(results_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
         daily = with_prevalence(batch).withColumn("spec_id", F.lit(0).cast("bigint"))
-        slice_means(daily, cal_days).drop("spec_id").write.mode("overwrite").parquet(results_path)
+        add(slice_means(daily, cal_days).drop("spec_id"), batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -189,7 +192,8 @@ def drop_repeated_rows(
     Equal rows share their ``file_day``, so a batch is compared with what earlier
     batches stored for its days only. Nothing is forgotten: a file that lands
     long after its day is treated like any other. Each batch writes into a
-    folder named by its batch id, replaced on replay.
+    folder named by its batch id, replaced on replay, with a folder per
+    ``file_day`` inside, so other days are not read.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -202,7 +206,7 @@ def drop_repeated_rows(
                 same_days = same_days | F.col("file_day").isNull()
             stored = batch.sparkSession.read.schema(T.StructType([*batch.schema, T.StructField("batch_id", T.LongType())])).parquet(sink_path)
             new = new.subtract(stored.where((F.col("batch_id") < batch_id) & same_days).select(*batch.columns))
-        new.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("file_day").parquet(f"{sink_path}/batch_id={batch_id}")
         batch.unpersist()
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

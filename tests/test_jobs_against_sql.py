@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from eventmix.plans import analysis, daily, mix, quality, ranking, revisions, same_events, specs, store, trends
+from eventmix.plans import analysis, daily, mix, quality, ranking, revisions, robustness, same_events, specs, store, trends
 
 JOBS = {
     "event_flags": (daily.event_flags, daily.EVENT_FLAGS_SQL),
@@ -72,6 +72,7 @@ JOBS = {
     "event_mix_change": (mix.event_mix_change, mix.EVENT_MIX_CHANGE_SQL),
     "outlet_mix_effect": (mix.outlet_mix_effect, mix.OUTLET_MIX_EFFECT_SQL),
     "similarity_as_first_reported": (revisions.similarity_as_first_reported, revisions.SIMILARITY_AS_FIRST_REPORTED_SQL),
+    "code_choice_similarity": (robustness.code_choice_similarity, robustness.CODE_CHOICE_SIMILARITY_SQL),
     "same_event_reports": (same_events.same_event_reports, same_events.SAME_EVENT_REPORTS_SQL),
     "country_pair_meetings": (trends.country_pair_meetings, trends.COUNTRY_PAIR_MEETINGS_SQL),
 }
