@@ -99,7 +99,7 @@ def write_archives(
         files, inside = opened(path)
         n = 0
         files.create_dir(inside.rpartition("/")[0], recursive=True)
-        with files.open_output_stream(inside) as out:
+        with files.open_output_stream(inside, compression=None) as out:
             if dictionary:
                 out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             for batch in batches:
@@ -196,7 +196,7 @@ def read_archives(archives: DataFrame, *, batch_bytes: int = 16 << 20) -> DataFr
             for path in batch["archive"].to_pylist():
                 files, inside = opened(path)
                 rows, held = [], 0
-                with files.open_input_stream(inside) as source:
+                with files.open_input_stream(inside, compression=None) as source:
                     for data in read_frames(source):
                         rows.append(parse_record(data))
                         held += len(data)
