@@ -2,7 +2,7 @@
 
 The index is an FM-index: the Burrows-Wheeler transform of the sequences in a
 wavelet matrix, whose packed bit rows answer rank queries. Searching goes
-backwards, one word at a time, for many sequences at once.
+backwards, one word at a time, for many texts at once.
 """
 
 from __future__ import annotations
@@ -45,86 +45,114 @@ class WaveletMatrix:
         return self._moved(symbol, place) - self.origin[symbol]
 
 
-def suffix_order(text: np.ndarray, n_ends: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all suffixes, and which of them share their first ``depth`` symbols with the one before.
+class RangeMinimum:
+    """The least value in any range, from the minima of all ranges whose length is a power of two."""
 
-    ``text`` has the numbers below ``n_ends`` once each, at the ends of the
-    sequences, so no two suffixes are equal.
+    def __init__(self, values: np.ndarray):
+        self.levels = [values]
+        while 2 << (len(self.levels) - 1) <= len(values):
+            last, half = self.levels[-1], 1 << (len(self.levels) - 1)
+            level = np.zeros_like(values)
+            level[:-half] = np.minimum(last[:-half], last[half:])
+            self.levels.append(level)
+        self.levels = np.stack(self.levels)
+
+    def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Least value from ``low`` up to ``high``, which is excluded and larger."""
+        level = np.frexp((high - low).astype(np.float64))[1] - 1
+        return np.minimum(self.levels[level, low], self.levels[level, high - (1 << level)])
+
+
+def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of all suffixes, and how many symbols each shares with the one before it.
+
+    No two suffixes may be equal up to the end of the shorter one.
     """
-    n, length = len(text), 1
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
-    at_depth = None
-    while True:
-        if at_depth is None and 2 * length > depth:
-            at_depth = rank, depth - length  # two runs of this length cover the depth
-        later = np.full(n, -1, dtype=np.int64)
-        later[:-length] = rank[length:]
-        key = rank * (n + 1) + later + 1
+    n = len(text)
+    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int64)]
+    order = np.argsort(ranks[0], kind="stable")
+    while ranks[-1][order[-1]] != n - 1:
+        length = 1 << (len(ranks) - 1)
+        later = np.zeros(n, dtype=np.int64)
+        later[:-length] = ranks[-1][length:] + 1
+        key = ranks[-1] * (n + 1) + later
         order = np.argsort(key, kind="stable")
         key = key[order]
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
-        length *= 2
-        if rank[order[-1]] == n - 1 and at_depth is not None:
-            break
-    first, skip = at_depth
-    second = np.full(n, -1, dtype=np.int64)
-    second[: n - skip] = first[skip:]
-    same = (first[order[1:]] == first[order[:-1]]) & (second[order[1:]] == second[order[:-1]])
-    return order, np.concatenate([[False], same])
+        ranks.append(rank)
+    shared = np.zeros(n, dtype=np.int64)
+    for level in reversed(range(len(ranks) - 1)):
+        same = ranks[level][order[1:] + shared[1:]] == ranks[level][order[:-1] + shared[1:]]
+        shared[1:] += same.astype(np.int64) << level
+    return order, shared
 
 
 class PassageIndex:
-    """Finds which runs of ``width`` words also occur in an earlier document.
+    """Finds how much of a text earlier documents have.
 
-    ``words`` holds the sequences one after the other, ``lengths`` their
-    lengths and ``owners`` the number of the document each comes from.
+    ``words`` holds the indexed sequences one after the other, ``lengths``
+    their lengths and ``owners`` the number of the document each comes from.
     """
 
-    def __init__(self, words: np.ndarray, lengths: np.ndarray, owners: np.ndarray, width: int):
-        self.width, self.lengths, self.owners = width, lengths, owners
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, owners: np.ndarray):
         n_ends = len(lengths)
-        names, symbols = np.unique(words, return_inverse=True)
-        ends = np.cumsum(lengths)
-        self.symbols, self.starts = symbols + 1, ends - lengths
-        text = np.insert(symbols + n_ends, ends, np.arange(n_ends))
-        owner = np.repeat(owners, lengths + 1)
-        order, same = suffix_order(text, n_ends, width)
+        self.names, symbols = np.unique(words, return_inverse=True)
+        # Every sequence ends with a symbol of its own, so no match runs past it.
+        text = np.insert(symbols + n_ends, np.cumsum(lengths), np.arange(n_ends))
+        order, shared = sorted_suffixes(text)
+        self.size = len(text)
+        self.shared = RangeMinimum(np.append(shared, 0).astype(np.int32))
         before = np.maximum(text[order - 1] - n_ends + 1, 0)  # 0 stands for every end
-        self.wavelets = WaveletMatrix(before, len(names) + 1)
-        counts = np.bincount(np.maximum(text - n_ends + 1, 0), minlength=len(names) + 1)
+        self.wavelets = WaveletMatrix(before, len(self.names) + 1)
+        counts = np.bincount(np.maximum(text - n_ends + 1, 0), minlength=len(self.names) + 1)
         self.smaller = np.cumsum(counts) - counts
-        # Suffixes that share their first ``width`` words, and the earliest document among them.
-        self.run = np.cumsum(~same) - 1
-        self.run_start = np.flatnonzero(~same)
-        self.run_end = np.concatenate([self.run_start[1:], [len(text)]])
-        self.earliest = np.minimum.reduceat(owner[order], self.run_start)
+        self.owners, owner = np.unique(owners, return_inverse=True)
+        self.earliest = RangeMinimum(np.repeat(owner, lengths + 1)[order].astype(np.int32))
 
-    def step(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def extended(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put a word before what is matched: the range of suffixes that start with the longer match."""
         base = self.smaller[symbol]
         return base + self.wavelets.rank(symbol, low), base + self.wavelets.rank(symbol, high)
 
-    def repeated(self) -> np.ndarray:
-        """For every word of the sequences: does a run that starts there occur in an earlier document?
-
-        All sequences stream backwards past the index together. The matching
-        statistic of a place is held at ``width``: once a match is that long,
-        its range is widened to all suffixes that share the first ``width``
-        words. Every sequence is in the index itself, so a range is never
-        empty, and the earliest document in it decides.
+    def shortened(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Drop as few words as possible from the end of a match so that more suffixes start with it."""
+        shared = self.shared.levels
+        length = np.maximum(shared[0, low], shared[0, high])
+        for level in reversed(range(len(shared))):
+            step = 1 << level
+            first = low - step + 1
+            low = np.where((first > 0) & (shared[level, np.maximum(first, 0)] >= length), low - step, low)
+            fits = high + step <= self.size
+            high = np.where(fits & (shared[level, np.where(fits, high, 0)] >= length), high + step, high)
+        nothing = length == 0
+        return np.where(nothing, 0, low), np.where(nothing, self.size, high), length
+
+    def matching_lengths(self, words: np.ndarray, lengths: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The matching statistics of texts laid out like the indexed ones.
+
+        For every word: how many words from there on, within its text, stand
+        together in an indexed sequence of a document with a smaller number
+        than the text's own. All texts stream backwards past the index at once.
         """
-        found = np.zeros(len(self.symbols), dtype=bool)
-        lanes = np.argsort(-self.lengths, kind="stable")
-        lengths, last = self.lengths[lanes], self.starts[lanes] + self.lengths[lanes] - 1
-        low = np.zeros(len(lanes), dtype=np.int64)
-        high = np.full(len(lanes), len(self.run), dtype=np.int64)
-        for done in range(int(lengths[0]) if len(lengths) else 0):
-            live = int(np.searchsorted(-lengths, -done, side="left"))  # longer than what is done
-            place = last[:live] - done
-            low, high = self.step(self.symbols[place], low[:live], high[:live])
-            if done + 1 >= self.width:
-                run = self.run[low]
-                low, high = self.run_start[run], self.run_end[run]
-                found[place] = self.earliest[run] < self.owners[lanes[:live]]
+        found = np.zeros(len(words), dtype=np.int64)
+        name = np.minimum(np.searchsorted(self.names, words), len(self.names) - 1)
+        symbols = np.where(self.names[name] == words, name + 1, 0)
+        first = np.cumsum(lengths) - lengths
+        place, owner = first + lengths - 1, np.searchsorted(self.owners, owners)
+        low, high, matched = np.zeros_like(place), np.full_like(place, self.size), np.zeros_like(place)
+        while len(place):
+            symbol = symbols[place]
+            new_low, new_high = self.extended(symbol, low, high)
+            longer = (symbol > 0) & (new_low < new_high)
+            longer[longer] = self.earliest.least(new_low[longer], new_high[longer]) < owner[longer]
+            low, high = np.where(longer, new_low, low), np.where(longer, new_high, high)
+            matched = matched + longer
+            found[place[longer]] = matched[longer]
+            again = ~longer & (matched > 0)
+            low[again], high[again], matched[again] = self.shortened(low[again], high[again])
+            place = place - ~again
+            live = place >= first
+            place, first, owner = place[live], first[live], owner[live]
+            low, high, matched = low[live], high[live], matched[live]
         return found

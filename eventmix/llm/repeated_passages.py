@@ -4,25 +4,28 @@ Every run of ``width`` words has an anchor: the least hash of its short word
 groups. Equal runs have equal anchors, so documents only need to be compared
 where they share one. Neighbouring runs with the same anchor form a stretch.
 
-1. Stretches are grouped by anchor and content. A stretch that an earlier
-   document has word for word is repeated throughout.
-2. Stretches that share an anchor but differ are dealt to shards by anchor.
-   Each shard is indexed (see ``fm_index``) and its stretches are searched in it.
-3. For an anchor with very many different stretches, as around a passage that
-   countless documents quote, single runs are grouped by content instead.
+1. Of the stretches that share an anchor, each different one goes to an index
+   shard once, for the earliest document that has it (see ``fm_index``).
+2. They stream past the index of their shard, and so does one later copy of
+   each. The index tells how many words from each place on an earlier document
+   has; from ``width`` words on, they are repeated.
+3. An anchor with very many different stretches, as around a passage that
+   countless documents quote, would overfill its shard. There the whole run
+   serves as the anchor instead, which leaves one stretch to each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from eventmix.llm.common import documents, stored, text_version
+from eventmix.llm.common import documents, map_columns, stored, text_version
 from eventmix.llm.fm_index import PassageIndex
 
 ANCHOR_WORDS = 12
@@ -99,95 +102,120 @@ def all_stretches(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, "anchor long, content long, id long, version long, start int, n_words int")
 
 
-def with_words(rows: DataFrame, wanted: DataFrame, width: int, single_runs: bool) -> DataFrame:
-    """The words of wanted stretches: ``anchor, id, version, start, words`` (hashes, 8 bytes each).
+def cut_texts(rows: DataFrame, wanted: DataFrame, cut: Callable[[bytes, dict], Iterator[dict]], schema: str) -> DataFrame:
+    """Apply ``cut`` to every row of ``wanted`` and the words of the document it names by ``id, version``.
 
-    With ``single_runs`` each run of a stretch is returned by itself, with the
-    hash of its words as ``anchor`` and no words.
+    The words come as hashes of 8 bytes each.
     """
-    per_document = wanted.groupBy("id", "version").agg(
-        F.collect_set(F.struct("anchor", "start", "n_words")).alias("wanted")
-    )
-    schema = "anchor long, id long, version long, start int, words binary"
+    fields = [c for c in wanted.columns if c not in ("id", "version")]
+    per_document = wanted.groupBy("id", "version").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[tuple] = []
-            for row in range(batch.num_rows):
-                i, version = batch["id"][row].as_py(), batch["version"][row].as_py()
-                data = word_hashes(batch["text"][row].as_py().encode().split()).tobytes()
-                for want in batch["wanted"][row].as_py():
-                    start, end = want["start"], want["start"] + want["n_words"]
-                    if not single_runs:
-                        out.append((want["anchor"], i, version, start, data[8 * start : 8 * end]))
-                        continue
-                    for s in range(start, end - width + 1):
-                        name = xxh3_64_intdigest(data[8 * s : 8 * (s + width)])
-                        out.append((name - (1 << 64) if name >> 63 else name, i, version, s, None))
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-            columns = zip(*out) if out else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "id", "version", "start", "words"]
-            )
+    def work() -> Callable[[dict[str, list]], dict[str, list]]:
+        def each(columns: dict[str, list]) -> dict[str, list]:
+            out: dict[str, list] = {name: [] for name in names}
+            for i, version, text, wanted in zip(*(columns[c] for c in ("id", "version", "text", "wanted"))):
+                data = word_hashes(text.encode().split()).tobytes()
+                for want in wanted:
+                    for piece in cut(data, want | {"id": i, "version": version}):
+                        for name in names:
+                            out[name].append(piece[name])
+            return out
+
+        return each
+
+    names = [field.split()[0] for field in schema.split(", ")]
+    return map_columns(rows.join(per_document, ["id", "version"]).select("id", "version", "text", "wanted"), work, schema)
+
+
+def single_runs(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Each run of the wanted stretches by itself, with the hash of its words as ``anchor`` and ``content``."""
+
+    def cut(data: bytes, want: dict) -> Iterator[dict]:
+        for start in range(want["start"], want["start"] + want["n_words"] - width + 1):
+            name = xxh3_64_intdigest(data[8 * start : 8 * (start + width)])
+            name -= (name >> 63) << 64
+            yield want | {"anchor": name, "content": name, "start": start, "n_words": width}
+
+    schema = "anchor long, content long, id long, version long, start int, n_words int"
+    return cut_texts(rows, wanted.select("id", "version", "start", "n_words"), cut, schema)
+
+
+def with_words(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted stretches with their words: ``anchor, content, id, later, searched, words``."""
+
+    def cut(data: bytes, want: dict) -> Iterator[dict]:
+        yield want | {"words": data[8 * want["start"] : 8 * (want["start"] + want["n_words"])]}
 
-    return rows.join(per_document, ["id", "version"]).select("id", "version", "text", "wanted").mapInArrow(run, schema)
+    return cut_texts(rows, wanted, cut, "anchor long, content long, id long, later boolean, searched boolean, words binary")
 
 
 def searched(shards: DataFrame, width: int) -> DataFrame:
-    """Index each shard's stretches, search them in it and return repeated parts: ``id, version, start, n_words``."""
+    """Index the first copies of each shard's stretches and stream the others, and those wanted, past them.
 
-    def search(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+    Returns the repeated parts: ``anchor, content, later, offset, part_words``.
+    """
+
+    def sequences(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = table["words"].to_pylist()
-        lengths = np.array([len(w) // 8 for w in words])
-        owner, start = table["id"].to_numpy(), table["start"].to_numpy()
-        found = PassageIndex(np.frombuffer(b"".join(words), dtype=np.uint64), lengths, owner, width).repeated()
-        # Neighbouring runs that are repeated become one part.
+        return np.frombuffer(b"".join(words), dtype=np.uint64), np.array([len(w) // 8 for w in words]), table["id"].to_numpy()
+
+    def search(table: pa.Table) -> pa.Table:
+        index = PassageIndex(*sequences(table.filter(pc.invert(table["later"]))))
+        asked = table.filter(table["searched"]).combine_chunks()
+        words, lengths, owners = sequences(asked)
+        found = index.matching_lengths(words, lengths, owners) >= width
+        # Neighbouring places where a repeated run starts become one part.
         first = np.cumsum(lengths) - lengths
-        edge = np.zeros(len(found), dtype=bool)
+        edge = np.zeros(len(found) + 1, dtype=bool)
         edge[first] = True
-        opens = np.flatnonzero(found & (edge | ~np.concatenate([[False], found[:-1]])))
-        closes = np.flatnonzero(found & np.concatenate([edge[1:] | ~found[1:], [True]]))
+        opens = np.flatnonzero(found & (edge[:-1] | ~np.concatenate([[False], found[:-1]])))
+        closes = np.flatnonzero(found & (edge[1:] | ~np.concatenate([found[1:], [False]])))
         row = np.searchsorted(first, opens, side="right") - 1
         return pa.table(
-            {
-                "id": owner[row],
-                "version": table["version"].to_numpy()[row],
-                "start": pa.array(start[row] + opens - first[row], pa.int32()),
-                "n_words": pa.array(closes - opens + width, pa.int32()),
-            }
+            {name: asked[name].take(pa.array(row)) for name in ("anchor", "content", "later")}
+            | {"offset": pa.array(opens - first[row], pa.int32()), "part_words": pa.array(closes - opens + width, pa.int32())}
         )
 
-    return shards.groupBy("shard").applyInArrow(search, "id long, version long, start int, n_words int")
+    return shards.groupBy("shard").applyInArrow(
+        search, "anchor long, content long, later boolean, offset int, part_words int"
+    )
+
+
+def shared_stretches(found: DataFrame) -> DataFrame:
+    """The stretches whose anchor several documents have.
+
+    Adds ``later`` (an earlier document has the same content), ``searched``
+    (an earlier document has the anchor) and ``contents`` (of the anchor).
+    """
+    contents = found.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = (
+        contents.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("contents"), F.min("first").alias("least"), F.max("last").alias("greatest"))
+        .where("least < greatest")
+        .drop("greatest")
+    )
+    return found.join(contents.drop("last").join(shared, "anchor"), ["anchor", "content"]).select(
+        *found.columns, (F.col("id") > F.col("first")).alias("later"), (F.col("id") > F.col("least")).alias("searched"), "contents"
+    )
 
 
 def repeated_parts(rows: DataFrame, width: int) -> DataFrame:
     """Parts of documents that an earlier document holds too: ``id, version, start, n_words``."""
     named = rows.where("id is not null and text is not null")
-    found = stored(all_stretches(named, width), "stretches")
-    contents = found.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    shared = contents.join(varied, "anchor", "left").where("first < last or contents is not null")
-    marked = stored(
-        found.join(shared.drop("last"), ["anchor", "content"])
-        .where("id > first or contents is not null")
-        .select("anchor", "id", "version", "start", "n_words", (F.col("id") > F.col("first")).alias("whole"), "contents"),
-        "shared-stretches",
+    marked = stored(shared_stretches(stored(all_stretches(named, width), "stretches")), "shared-stretches")
+    common = marked.where(F.col("contents") > COMMON_ANCHOR)
+    if not common.isEmpty():
+        runs = stored(single_runs(named, common, width), "runs")
+        marked = stored(marked.where(F.col("contents") <= COMMON_ANCHOR).unionByName(shared_stretches(runs)), "shared-stretches")
+    # One copy stands for all that are as early or as late.
+    place = F.struct("id", "version", "start", "n_words", "searched")
+    copies = marked.groupBy("anchor", "content", "later").agg(F.min(place).alias("place")).select("anchor", "content", "later", "place.*")
+    copies = stored(copies, "copies")
+    shards = max(1, -(-(copies.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS))
+    words = with_words(named, copies).withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    return marked.join(searched(words, width), ["anchor", "content", "later"]).select(
+        "id", "version", (F.col("start") + F.col("offset")).alias("start"), F.col("part_words").alias("n_words")
     )
-    parts = marked.where("whole").select("id", "version", "start", "n_words")
-    rest = marked.where("not whole")
-    common = F.col("contents") > COMMON_ANCHOR
-    n_words, n_common = rest.agg(F.sum(F.when(~common, F.col("n_words"))), F.count(F.when(common, 1))).first()
-    if n_words:
-        shards = -(-n_words // SHARD_WORDS)
-        words = with_words(named, rest.where(~common), width, single_runs=False)
-        parts = parts.unionByName(searched(words.withColumn("shard", F.pmod("anchor", F.lit(shards))), width))
-    if n_common:
-        runs = stored(with_words(named, rest.where(common), width, single_runs=True).drop("words"), "runs")
-        firsts = runs.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-        again = runs.join(firsts, "anchor").where("id > first")
-        parts = parts.unionByName(again.select("id", "version", "start", F.lit(width).alias("n_words")))
-    return parts
 
 
 def remove_repeats(df: DataFrame, *, width: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
