@@ -29,9 +29,9 @@ from eventmix.llm.common import documents, map_columns, stored, text_version
 from eventmix.llm.fm_index import PassageIndex
 
 ANCHOR_WORDS = 12
-# Runs per stretch; words per shard; different stretches of an anchor from
-# which on it is too common for one shard.
-LONGEST_STRETCH, SHARD_WORDS, COMMON_ANCHOR = 64, 1 << 20, 8192
+# Runs per stretch; words per shard; shards per task; different stretches of an
+# anchor from which on it is too common for one shard.
+LONGEST_STRETCH, SHARD_WORDS, TASK_SHARDS, COMMON_ANCHOR = 64, 1 << 20, 8, 8192
 
 ODD = np.uint64(0x9E3779B97F4A7C15)  # golden ratio, the usual odd multiplier for hashing
 
@@ -187,14 +187,11 @@ def shared_stretches(found: DataFrame) -> DataFrame:
     Adds ``later`` (an earlier document has the same content), ``searched``
     (an earlier document has the anchor) and ``contents`` (of the anchor).
     """
-    contents = found.groupBy("anchor", "content").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = (
-        contents.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("contents"), F.min("first").alias("least"), F.max("last").alias("greatest"))
-        .where("least < greatest")
-        .drop("greatest")
-    )
-    return found.join(contents.drop("last").join(shared, "anchor"), ["anchor", "content"]).select(
+    anchors = found.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
+    shared = stored(found.join(anchors.where("least < greatest").drop("greatest"), "anchor"), "shared-anchors")
+    contents = shared.groupBy("anchor", "content").agg(F.min("id").alias("first"))
+    numbers = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents"))
+    return shared.join(contents.join(numbers, "anchor"), ["anchor", "content"]).select(
         *found.columns, (F.col("id") > F.col("first")).alias("later"), (F.col("id") > F.col("least")).alias("searched"), "contents"
     )
 
@@ -212,7 +209,8 @@ def repeated_parts(rows: DataFrame, width: int) -> DataFrame:
     copies = marked.groupBy("anchor", "content", "later").agg(F.min(place).alias("place")).select("anchor", "content", "later", "place.*")
     copies = stored(copies, "copies")
     shards = max(1, -(-(copies.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS))
-    words = with_words(named, copies).withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // TASK_SHARDS)
+    words = with_words(named, copies).withColumn("shard", F.pmod("anchor", F.lit(shards))).repartition(tasks, "shard")
     return marked.join(searched(words, width), ["anchor", "content", "later"]).select(
         "id", "version", (F.col("start") + F.col("offset")).alias("start"), F.col("part_words").alias("n_words")
     )
