@@ -33,15 +33,20 @@ class Analysis:
     daily: DataFrame
     means: DataFrame
 
-    def materialized(self, spark: SparkSession, path: str) -> "Analysis":
+    def materialized(self, spark: SparkSession, path: str, *, one_partition: bool = False) -> "Analysis":
         """The same analysis with the slice means written once to ``path`` and read back.
 
         The means are a calendar-sized table used by every comparison; writing
         them once keeps later outputs from recomputing the scan and aggregation
-        and cuts the lineage at a durable table in the shared folder.
+        and cuts the lineage at a durable table in the shared folder. With
+        ``one_partition`` the compared tables are kept in one partition each,
+        where joins and windows need no exchange; this suits a single parameter
+        set, whose calendar bounds them.
         """
         self.means.write.parquet(path)
-        return Analysis(self.specs, self.anchors, self.cal_days, self.daily, spark.read.parquet(path))
+        tables = self.anchors, self.cal_days, spark.read.schema(self.means.schema).parquet(path)
+        anchors, cal_days, means = (t.coalesce(1) for t in tables) if one_partition else tables
+        return Analysis(self.specs, anchors, cal_days, self.daily, means)
 
     def missing(self) -> DataFrame:
         return missing_slices(self.cal_days, self.means)

@@ -58,7 +58,9 @@ def default_analysis(spark: SparkSession, data_dir: str, **kwargs) -> Analysis:
 
 def compared_analysis(spark: SparkSession, data_dir: str) -> Analysis:
     """The default analysis with its slice means materialized, for jobs that compare slices."""
-    return default_analysis(spark, data_dir).materialized(spark, scratch_path(spark, "slice-means"))
+    return default_analysis(spark, data_dir).materialized(
+        spark, scratch_path(spark, "slice-means"), one_partition=True
+    )
 
 
 def slice_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +259,7 @@ def write_results(spark: SparkSession, results: Analysis, out: str | None = None
     ``similarity_report``; it must not hold them yet. Without ``out`` they go to
     a new folder below the checkpoint root.
     """
-    a = results.materialized(spark, scratch_path(spark, "slice-means"))
+    a = results.materialized(spark, scratch_path(spark, "slice-means"), one_partition=True)
     out = (out or scratch_path(spark, "similarity-report")).rstrip("/")
     write_table(spark, a.missing().drop("spec_id"), "missing", f"{out}/missing_slices")
     write_table(
