@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_KM = 6371.0
+CUBE = ["x_cube", "y_cube", "z_cube"]
 
 
 def _on_sphere(latitude: Column, longitude: Column) -> list[Column]:
@@ -17,6 +18,19 @@ def _on_sphere(latitude: Column, longitude: Column) -> list[Column]:
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
 
+def in_cubes(points: DataFrame, distance: float) -> DataFrame:
+    """Deal points ``x, y, z`` to the cubes of a grid so that any two within ``distance`` share a cube.
+
+    A cube is four times as wide as the distance. A point goes to its own cube
+    and to the one before on every axis where that is within the distance, which
+    makes about two rows of each point.
+    """
+    number = lambda x: F.floor(x / (4 * distance))
+    for axis, cube in zip("xyz", CUBE):
+        points = points.withColumn(cube, F.explode(F.sequence(number(F.col(axis) - distance), number(F.col(axis)))))
+    return points
+
+
 def near_links(rows: DataFrame, same: Sequence[str], *, km: float = 50.0, node: str = "node") -> DataFrame:
     """Links between nodes that agree in ``same`` and lie at most ``km`` apart: ``src, dst``.
 
@@ -24,8 +38,7 @@ def near_links(rows: DataFrame, same: Sequence[str], *, km: float = 50.0, node:
     ``same``; a row with a null in these links with nothing. The links connect
     all nodes that lie near each other, but not each with each: all nodes of one
     place link to the first one there, and only distinct places are compared.
-    They meet in a grid of cubes as wide as the distance, so that a place is
-    compared with those of its own and the neighbouring cubes.
+    They meet in the cubes of a grid (see ``in_cubes``).
     """
     place = ["latitude", "longitude"]
     known = rows.dropna(subset=[*same, *place, node])
@@ -33,13 +46,11 @@ def near_links(rows: DataFrame, same: Sequence[str], *, km: float = 50.0, node:
     shared = known.join(places, [*same, *place]).where(F.col(node) != F.col("first")).select(F.col(node).alias("src"), F.col("first").alias("dst"))
 
     chord = 2 * sin(km / EARTH_KM / 2)  # straight through the sphere
-    points = places.select(*same, "first", F.array(*_on_sphere(F.col("latitude"), F.col("longitude"))).alias("point"))
-    cube = F.transform("point", lambda x: F.floor(x / chord))
-    steps = [F.array(*(F.lit(s).cast("long") for s in (x, y, z))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-    around = F.transform(F.array(*steps), lambda step: F.zip_with(cube, step, lambda a, b: a + b))
-    here = points.withColumn("cube", cube)
-    there = points.select(*same, F.col("first").alias("other"), F.col("point").alias("other_point"), F.explode(around).alias("cube"))
-    squares = F.zip_with("point", "other_point", lambda a, b: (a - b) * (a - b))
-    apart = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
-    near = here.join(there, [*same, "cube"]).where((F.col("first") < F.col("other")) & (apart <= chord * chord))
-    return shared.unionByName(near.select(F.col("other").alias("src"), F.col("first").alias("dst"))).distinct()
+    points = places.select(*same, "first", *(x.alias(axis) for axis, x in zip("xyz", _on_sphere(*map(F.col, place)))))
+    points = in_cubes(points, chord)
+    here, there = points.alias("here"), points.alias("there")
+    side = lambda axis: F.col(f"here.{axis}") - F.col(f"there.{axis}")
+    apart = sum(side(axis) * side(axis) for axis in "xyz")
+    met = here.join(there, [*same, *CUBE]).where((F.col("here.first") < F.col("there.first")) & (apart <= chord * chord))
+    near = met.select(F.col("there.first").alias("src"), F.col("here.first").alias("dst"))
+    return shared.unionByName(near).distinct()
