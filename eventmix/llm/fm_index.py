@@ -49,13 +49,11 @@ class RangeMinimum:
     """The least value in any range, from the minima of all ranges whose length is a power of two."""
 
     def __init__(self, values: np.ndarray):
-        self.levels = [values]
-        while 2 << (len(self.levels) - 1) <= len(values):
-            last, half = self.levels[-1], 1 << (len(self.levels) - 1)
-            level = np.zeros_like(values)
-            level[:-half] = np.minimum(last[:-half], last[half:])
-            self.levels.append(level)
-        self.levels = np.stack(self.levels)
+        self.levels = np.zeros((max(1, len(values).bit_length()), len(values)), dtype=values.dtype)
+        self.levels[0] = values
+        for n, (last, level) in enumerate(zip(self.levels, self.levels[1:])):
+            half = 1 << n
+            np.minimum(last[:-half], last[half:], out=level[:-half])
 
     def least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Least value from ``low`` up to ``high``, which is excluded and larger."""
@@ -69,16 +67,16 @@ def sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     No two suffixes may be equal up to the end of the shorter one.
     """
     n = len(text)
-    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int64)]
+    ranks = [np.unique(text, return_inverse=True)[1].astype(np.int32)]
     order = np.argsort(ranks[0], kind="stable")
     while ranks[-1][order[-1]] != n - 1:
         length = 1 << (len(ranks) - 1)
         later = np.zeros(n, dtype=np.int64)
         later[:-length] = ranks[-1][length:] + 1
-        key = ranks[-1] * (n + 1) + later
+        key = ranks[-1].astype(np.int64) * (n + 1) + later
         order = np.argsort(key, kind="stable")
         key = key[order]
-        rank = np.empty(n, dtype=np.int64)
+        rank = np.empty(n, dtype=np.int32)
         rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
         ranks.append(rank)
     shared = np.zeros(n, dtype=np.int64)

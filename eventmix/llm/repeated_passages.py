@@ -30,8 +30,10 @@ from eventmix.llm.fm_index import PassageIndex
 
 ANCHOR_WORDS = 12
 # Runs per stretch; words per shard; shards per task; different stretches of an
-# anchor from which on it is too common for one shard.
-LONGEST_STRETCH, SHARD_WORDS, TASK_SHARDS, COMMON_ANCHOR = 64, 1 << 20, 8, 8192
+# anchor from which on it is too common for one shard. An index takes about 250
+# bytes a word, and an anchor just below the limit brings about as many words as
+# a shard is meant to have, so a task needs little over 100 MB.
+LONGEST_STRETCH, SHARD_WORDS, TASK_SHARDS, COMMON_ANCHOR = 64, 1 << 18, 32, 2048
 
 ODD = np.uint64(0x9E3779B97F4A7C15)  # golden ratio, the usual odd multiplier for hashing
 

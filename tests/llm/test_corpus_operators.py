@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventmix.llm import archives, byte_encoding, packing, phrase_fingerprints, repeated_passages, simhash, token_counts, toxicity, url_lists
 from eventmix.llm.components import connected_components
@@ -181,6 +182,21 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, common):
     assert {r.doc_id: r.kept_text for r in found.collect()} == expected
 
 
+def test_a_passage_quoted_everywhere_stays_out_of_a_single_index(spark, monkeypatch):
+    sizes, search = [], repeated_passages.searched
+
+    def measured(shards, width):
+        sizes.extend(r.bytes // 8 for r in shards.groupBy("shard").agg(F.sum(F.length("words")).alias("bytes")).collect())
+        return search(shards, width)
+
+    monkeypatch.setattr(repeated_passages, "searched", measured)
+    quoted = made_up(60, 10)
+    texts = [(i, f"{made_up(60, 100 + i)} {i} {quoted} {i} {made_up(60, 5000 + i)}") for i in range(3000)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.n_removed for r in found.where("doc_id > 0").select("n_removed").distinct().collect()} == {60}
+    assert max(sizes) < 300_000  # words; all quotes with their surroundings have twice as many
+
+
 def test_phrase_fingerprints_know_shared_passages():
     a, b = made_up(600, 8), made_up(600, 9)
     one, moved, other, empty, again = phrase_fingerprints.fingerprints([a, "xyz " + a, b, None, a])
